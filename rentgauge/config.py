@@ -16,6 +16,12 @@ DOUBLE_TOPICS: tuple[str, ...] = (
 # Topics whose values are UTF-8 text.
 TEXT_TOPICS: tuple[str, ...] = ("name", "address", "zip", "schoolname")
 
+# Byte order of the doubles in the stored score-record stream. Its numeric
+# values (prices, ratings, scores, and the NaN and infinities among them) read
+# correctly only as little-endian, while this library publishes big-endian.
+# Every decoder takes the order as a parameter with this default.
+RECORD_DOUBLE_ORDER = "little"
+
 # Profile columns in the order the search index shows them.
 PROFILE_TOPICS: tuple[str, ...] = (
     "name", "address", "zip", "minprice", "maxprice", "amenity", "expense",
@@ -42,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/rentgauge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one small intermediate (for example one row per listing) feeds
+    several aggregates, so the work behind it is not repeated for each.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

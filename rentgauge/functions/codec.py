@@ -25,13 +25,23 @@ def double_to_bytes(c: Column) -> Column:
     return F.when(c.isNotNull(), F.unhex(F.lpad(F.hex(bits.cast("bigint")), 16, "0")))
 
 
-def bytes_to_double(b: Column) -> Column:
-    """8 big-endian IEEE-754 bytes as a double (NaN and infinities kept).
+def swap_bytes(b: Column) -> Column:
+    """The bytes of an 8-byte value in reverse order (little- to big-endian)."""
+    h = F.hex(b)
+    return F.when(F.octet_length(b) == 8,
+                  F.unhex(F.concat(*[F.substring(h, 2 * i + 1, 2) for i in range(7, -1, -1)])))
 
+
+def bytes_to_double(b: Column, byte_order: str = "big") -> Column:
+    """8 IEEE-754 bytes as a double (NaN and infinities kept).
+
+    ``byte_order`` is ``"big"`` (the published wire format) or ``"little"``.
     Sign, exponent and mantissa are taken apart with integer arithmetic and
     reassembled with exact power-of-two scaling, so the result is bit-exact.
     """
-    bits = bytes_to_long(b)
+    if byte_order not in ("big", "little"):
+        raise ValueError("byte_order must be 'big' or 'little'")
+    bits = bytes_to_long(swap_bytes(b) if byte_order == "little" else b)
     sign = F.when(bits < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     exponent = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
     mantissa = bits.bitwiseAND(F.lit(0xFFFFFFFFFFFFF)).cast("double")
