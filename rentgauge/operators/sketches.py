@@ -1,0 +1,75 @@
+"""One-pass frequent-item sketch (Misra-Gries), mergeable across tasks.
+
+Each task keeps at most ``capacity`` counters. Whenever more are present,
+the ``(capacity+1)``-th largest count is subtracted from all and non-positive
+counters are dropped; summing sketches and reducing again is a valid merge
+(Agarwal et al., "Mergeable Summaries", PODS 2012). Every kept count
+underestimates the true count by at most ``(T - sum of counts) / (capacity+1)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SKETCH_SCHEMA = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("total", T.LongType()),
+])
+
+
+def reduce_counts(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keep at most ``capacity`` counters, shrinking all by the next-largest count."""
+    if len(counts) <= capacity:
+        return counts
+    cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _sketch_partition(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sketch = pd.Series(dtype="int64")
+        total = 0
+        for b in batches:
+            words = [w for ws in b["words"] if ws is not None for w in ws]
+            total += len(words)
+            if not words:
+                continue
+            batch = pd.Series(words).value_counts()
+            sketch = reduce_counts(sketch.add(batch, fill_value=0).astype("int64"), capacity)
+        out = pd.DataFrame({"word": sketch.index.astype(str), "count": sketch.to_numpy(),
+                            "total": np.zeros(len(sketch), dtype="int64")})
+        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [0], "total": [total]})],
+                        ignore_index=True)
+    return run
+
+
+def heavy_hitters(words: DataFrame, support: float) -> DataFrame:
+    """``(word, est_count)`` for items of frequency at least ``support * T``.
+
+    ``words`` has one array column ``words``. With ``capacity = ceil(4 /
+    support)`` counters, the reported ``est_count`` (kept count plus the error
+    bound) is never below the true count and at most ``support*T/4`` above it,
+    and every reported item has a true count above ``support*T/2``.
+    """
+    capacity = int(np.ceil(4.0 / support))
+    partial = words.mapInPandas(_sketch_partition(capacity), SKETCH_SCHEMA)
+    total = partial.select(F.sum("total")).scalar()
+    merged = (partial.where(F.col("word").isNotNull())
+              .groupBy("word").agg(F.sum("count").alias("count")))
+    # The merged sketch is reduced once more to ``capacity`` counters.
+    kth = (merged.orderBy(F.col("count").desc()).limit(capacity + 1)
+           .select(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))))
+    reduced = (merged.withColumn("count", F.col("count") - kth.scalar())
+               .where(F.col("count") > 0))
+    slack = (total - reduced.select(F.sum("count")).scalar()) / F.lit(capacity + 1)
+    est = (F.col("count") + F.floor(slack)).cast("bigint")
+    return (reduced.select("word", est.alias("est_count"))
+            .where(F.col("est_count") >= F.lit(support) * total))
