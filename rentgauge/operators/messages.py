@@ -17,9 +17,12 @@ from rentgauge.functions.codec import bytes_to_double, bytes_to_long, bytes_to_t
 RECORD_ID = ["topic", "topic_partition", "msg_offset"]
 
 
-def reject_reason(topic: Column = F.col("topic"), key: Column = F.col("key"),
-                  value: Column = F.col("value")) -> Column:
+def reject_reason(topic: Column | None = None, key: Column | None = None,
+                  value: Column | None = None) -> Column:
     """Why a record cannot be decoded, or null when it can."""
+    topic = F.col("topic") if topic is None else topic
+    key = F.col("key") if key is None else key
+    value = F.col("value") if value is None else value
     is_double = topic.isin(*DOUBLE_TOPICS)
     is_text = topic.isin(*TEXT_TOPICS)
     return (F.when(~(is_double | is_text) | topic.isNull(), F.lit("unknown topic"))

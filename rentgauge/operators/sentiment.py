@@ -47,12 +47,15 @@ def label_sentences(sents: DataFrame, lexicon: DataFrame,
 def label_sentences_with_map(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
     lex_map = lexicon.select(
         F.map_from_entries(F.collect_list(F.struct("word", "polarity")))).scalar()
+    return label_sentences_with_map_column(sents.withColumn("__lex", lex_map), "__lex")
+
+
+def label_sentences_with_map_column(sents: DataFrame, map_col: str) -> DataFrame:
+    """Label sentences from a ``word -> polarity`` map held in column ``map_col``."""
     polarity = F.aggregate(
         tokens(F.col("sentence")), F.lit(0),
-        lambda acc, w: acc + F.coalesce(F.try_element_at(F.col("__lex"), w), F.lit(0)))
-    return (sents.withColumn("__lex", lex_map)
-            .withColumn("sentiment", _label(polarity))
-            .drop("__lex"))
+        lambda acc, w: acc + F.coalesce(F.try_element_at(F.col(map_col), w), F.lit(0)))
+    return sents.withColumn("sentiment", _label(polarity)).drop(map_col)
 
 
 def label_sentences_with_join(sents: DataFrame, lexicon: DataFrame) -> DataFrame:

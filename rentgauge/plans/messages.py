@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS
+from rentgauge.config import DEFAULT_ZIPS, DOUBLE_TOPICS, PROFILE_TOPICS
 from rentgauge.functions.arith import is_finite
 from rentgauge.operators import messages as msg
 from rentgauge.operators.sequence import prior_max
@@ -17,6 +17,11 @@ from rentgauge.sources.tables import read_table
 
 PROFILE_COLUMNS = ["property", *PROFILE_TOPICS, "updated_at"]
 
+# Instants used when no instant is given: between the June and August runs.
+DEFAULT_AS_OF = datetime(2026, 7, 15)
+DEFAULT_DIFF_FROM = datetime(2026, 7, 1)
+DEFAULT_DIFF_TO = datetime(2026, 8, 1)
+
 
 def _raw(spark: SparkSession, source) -> DataFrame:
     if isinstance(source, DataFrame):
@@ -50,13 +55,14 @@ def write_profile(profile: DataFrame, path: str) -> None:
     profile.repartition("property").write.mode("overwrite").parquet(path)
 
 
-def profile_as_of(spark: SparkSession, source, as_of: datetime) -> DataFrame:
+def profile_as_of(spark: SparkSession, source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Profiles from the records created at or before ``as_of`` only."""
     raw = _raw(spark, source).where(F.col("msg_ts") <= F.lit(as_of).cast("timestamp_ntz"))
     return property_profile(spark, raw)
 
 
-def profile_diff(spark: SparkSession, source, t1: datetime, t2: datetime) -> DataFrame:
+def profile_diff(spark: SparkSession, source, t1: datetime = DEFAULT_DIFF_FROM,
+                 t2: datetime = DEFAULT_DIFF_TO) -> DataFrame:
     """One row per property and topic whose value differs between ``t1`` and ``t2``.
 
     Both instants are taken in one aggregate: per topic, the newest record up
@@ -112,10 +118,14 @@ def profile_filter(profile: DataFrame, zips: Iterable[str] | None = None,
     return out
 
 
-def profile_filter_job(spark: SparkSession, source, zips: Iterable[str] | None = None,
+def profile_filter_job(spark: SparkSession, source,
+                       zips: Iterable[str] | None = tuple(str(z) for z in DEFAULT_ZIPS),
                        pmin: float | None = None, pmax: float | None = None,
                        min_scores: dict[str, float] | None = None) -> DataFrame:
-    """``profile_filter`` over the profiles built from the stored records."""
+    """``profile_filter`` over the profiles built from the stored records.
+
+    By default it narrows to the five default ZIP codes, as the dashboard opens.
+    """
     return profile_filter(property_profile(spark, source), zips, pmin, pmax, min_scores)
 
 
