@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from rentgauge.functions.text import sentences, tokens
 
-# Largest lexicon applied as an in-row map; a larger one is joined instead.
-LEXICON_MAP_LIMIT = 200_000
-
 
 def review_sentences(reviews: DataFrame) -> DataFrame:
     """One row per sentence: ``(review_id, position, property, sentence, rating, posted_at)``.
@@ -28,46 +25,48 @@ def review_sentences(reviews: DataFrame) -> DataFrame:
 
 
 def _label(polarity_sum: Column) -> Column:
-    return (F.lit(2) + F.greatest(F.lit(-2), F.least(F.lit(2), polarity_sum))).cast("int")
+    return (F.lit(2) + _clamp(polarity_sum)).cast("int")
+
+
+def _clamp(polarity_sum: Column) -> Column:
+    return F.greatest(F.lit(-2), F.least(F.lit(2), polarity_sum))
 
 
-def label_sentences(sents: DataFrame, lexicon: DataFrame,
-                    map_limit: int = LEXICON_MAP_LIMIT) -> DataFrame:
-    """Add ``sentiment`` (0-4) to sentence rows.
+def sentence_polarity(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(review_id, position, property, polarity)``: summed word polarity of every
+    sentence holding at least one lexicon word.
 
-    A lexicon of at most ``map_limit`` words is turned into one map value
-    (a scalar subquery) and every sentence sums its tokens' polarities in
-    place, without a shuffle. A bigger lexicon is joined to the exploded tokens.
+    Tokens are exploded inside each task and hash-joined to the lexicon
+    (broadcast when it is small at run time); only matching tokens survive,
+    and the per-sentence sum is combined map-side before the shuffle.
     """
-    if lexicon.limit(map_limit + 1).count() <= map_limit:
-        return label_sentences_with_map(sents, lexicon)
-    return label_sentences_with_join(sents, lexicon)
+    words = sents.select("review_id", "position", "property",
+                         F.explode(tokens(F.col("sentence"))).alias("word"))
+    return (words.join(lexicon.select("word", "polarity"), "word")
+            .groupBy("review_id", "position", "property")
+            .agg(F.sum("polarity").alias("polarity")))
 
 
-def label_sentences_with_map(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    lex_map = lexicon.select(
-        F.map_from_entries(F.collect_list(F.struct("word", "polarity")))).scalar()
-    return label_sentences_with_map_column(sents.withColumn("__lex", lex_map), "__lex")
+def label_sentences(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``sentiment`` (0-4) to sentence rows; sentences without a lexicon word get 2."""
+    pol = sentence_polarity(sents, lexicon).drop("property")
+    return (sents.join(pol, ["review_id", "position"], "left")
+            .withColumn("sentiment", _label(F.coalesce(F.col("polarity"), F.lit(0))))
+            .drop("polarity"))
 
 
 def label_sentences_with_map_column(sents: DataFrame, map_col: str) -> DataFrame:
-    """Label sentences from a ``word -> polarity`` map held in column ``map_col``."""
+    """Label sentences from a ``word -> polarity`` map held in column ``map_col``.
+
+    Used where a join and a grouping are not possible (inside a streaming
+    aggregation); each token is looked up in the row's map.
+    """
     polarity = F.aggregate(
         tokens(F.col("sentence")), F.lit(0),
         lambda acc, w: acc + F.coalesce(F.try_element_at(F.col(map_col), w), F.lit(0)))
     return sents.withColumn("sentiment", _label(polarity)).drop(map_col)
 
 
-def label_sentences_with_join(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    words = sents.select("review_id", "position",
-                         F.explode(tokens(F.col("sentence"))).alias("word"))
-    sums = (words.join(lexicon.select("word", "polarity"), "word")
-            .groupBy("review_id", "position").agg(F.sum("polarity").alias("__pol")))
-    return (sents.join(sums, ["review_id", "position"], "left")
-            .withColumn("sentiment", _label(F.coalesce(F.col("__pol"), F.lit(0))))
-            .drop("__pol"))
-
-
 def sentiment_means(labelled: DataFrame, keys: list[str]) -> DataFrame:
     """Mean sentiment over sentences and mean rating over sentences with a rating.
 
@@ -78,3 +77,21 @@ def sentiment_means(labelled: DataFrame, keys: list[str]) -> DataFrame:
         F.avg("sentiment").alias("avg_sentiment"),
         F.avg("rating").alias("avg_rating"),
         F.count(F.lit(1)).alias("sentences"))
+
+
+def property_sentiment_means(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(property, avg_sentiment, avg_rating, sentences)`` without labelling every
+    sentence row: a sentence's label is ``2 + clamp(polarity)``, so the mean is
+    ``2 + (sum of clamped polarities) / sentences``. Sentence counts and ratings
+    and the per-sentence polarities are unioned and grouped once by listing.
+    """
+    counts = sents.select("property", F.lit(1).alias("n"), "rating",
+                          F.lit(0).alias("offset"))
+    offsets = sentence_polarity(sents, lexicon).select(
+        "property", F.lit(0).alias("n"), F.lit(None).cast("int").alias("rating"),
+        _clamp(F.col("polarity")).cast("int").alias("offset"))
+    return (counts.unionByName(offsets).groupBy("property")
+            .agg(F.sum("n").alias("sentences"), F.avg("rating").alias("avg_rating"),
+                 F.sum("offset").alias("offset"))
+            .select("property", (F.lit(2.0) + F.col("offset") / F.col("sentences")).alias("avg_sentiment"),
+                    "avg_rating", "sentences"))

@@ -139,8 +139,9 @@ def review_score(spark: SparkSession, source: Source,
     Both means run over sentence rows, so a long review weighs more than a
     short one. A listing with no sentence gets no row.
     """
-    means = sentiment.sentiment_means(_labelled_sentences(as_tables(spark, source), zips),
-                                      ["property"])
+    t = as_tables(spark, source)
+    reviews = keep_in_scope(t["review"], in_scope(t["property"], zips))
+    means = sentiment.property_sentiment_means(sentiment.review_sentences(reviews), t["lexicon"])
     return means.select("property", (F.col("avg_sentiment") + F.col("avg_rating")).alias("score"))
 
 
