@@ -200,8 +200,13 @@ def profile_history(spark: SparkSession, source) -> DataFrame:
 
     A record equal to its predecessor (NaN equal to NaN, tombstone to
     tombstone) continues the version; ``valid_to`` is the next version's start.
+    Records sharing one creation instant count as the last of them.
     """
-    recs = message_decode(spark, source)
+    decoded = message_decode(spark, source)
+    # At one instant only the last record (highest offset) is the value held.
+    recs = (decoded.groupBy("property", "topic", "msg_ts")
+            .agg(F.max(F.struct("msg_offset", "num_value", "text_value", "is_tombstone")).alias("r"))
+            .select("property", "topic", "msg_ts", "r.*"))
     value = F.struct("num_value", "text_value", "is_tombstone")
     w = _series_window()
     starts = (recs.withColumn("__prev", F.lag(value).over(w))
