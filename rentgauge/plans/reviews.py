@@ -80,7 +80,7 @@ def _split(reviews: DataFrame, holdout_mod: int = 5):
     return train, test
 
 
-def train_rating_model(train: DataFrame, seed: int = 42, num_features: int = 1 << 18):
+def train_rating_model(train: DataFrame, seed: int = 42, num_features: int = 1 << 16):
     """TF-IDF of letter-run tokens, then multinomial logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -91,7 +91,7 @@ def train_rating_model(train: DataFrame, seed: int = 42, num_features: int = 1 <
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
                            elasticNetParam=0.0, family="multinomial"),
     ])
     data = train.select("content", F.col("rating").cast("double").alias("label"))
