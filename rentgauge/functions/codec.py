@@ -32,16 +32,21 @@ def swap_bytes(b: Column) -> Column:
                   F.unhex(F.concat(*[F.substring(h, 2 * i + 1, 2) for i in range(7, -1, -1)])))
 
 
-def bytes_to_double(b: Column, byte_order: str = "big") -> Column:
-    """8 IEEE-754 bytes as a double (NaN and infinities kept).
+def double_bits(b: Column, byte_order: str = "big") -> Column:
+    """The 64 bits of an 8-byte IEEE-754 value as a signed long (null otherwise)."""
+    if byte_order not in ("big", "little"):
+        raise ValueError("byte_order must be 'big' or 'little'")
+    return bytes_to_long(swap_bytes(b) if byte_order == "little" else b)
+
+
+def double_from_bits(bits: Column) -> Column:
+    """The double whose IEEE-754 bits are ``bits`` (NaN and infinities kept).
 
-    ``byte_order`` is ``"big"`` (the published wire format) or ``"little"``.
     Sign, exponent and mantissa are taken apart with integer arithmetic and
     reassembled with exact power-of-two scaling, so the result is bit-exact.
+    Give ``bits`` as a column computed in an earlier projection, so the byte
+    decoding runs once rather than once per branch.
     """
-    if byte_order not in ("big", "little"):
-        raise ValueError("byte_order must be 'big' or 'little'")
-    bits = bytes_to_long(swap_bytes(b) if byte_order == "little" else b)
     sign = F.when(bits < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     exponent = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
     mantissa = bits.bitwiseAND(F.lit(0xFFFFFFFFFFFFF)).cast("double")
@@ -53,6 +58,12 @@ def bytes_to_double(b: Column, byte_order: str = "big") -> Column:
                        * F.pow(F.lit(2.0), exponent.cast("double") - F.lit(1023.0))))
 
 
+def bytes_to_double(b: Column, byte_order: str = "big") -> Column:
+    """8 IEEE-754 bytes as a double; ``byte_order`` is ``"big"`` (the published
+    wire format) or ``"little"``."""
+    return double_from_bits(double_bits(b, byte_order))
+
+
 def text_to_bytes(c: Column) -> Column:
     """Text as UTF-8 bytes; null stays null."""
     return F.encode(c, "UTF-8")

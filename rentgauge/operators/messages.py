@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, RECORD_DOUBLE_ORDER, TEXT_TOPICS
-from rentgauge.functions.codec import bytes_to_double, bytes_to_long, bytes_to_text, is_utf8
+from rentgauge.functions.codec import bytes_to_long, bytes_to_text, double_bits, double_from_bits, is_utf8
 
 RECORD_ID = ["topic", "topic_partition", "msg_offset"]
 
@@ -40,9 +40,10 @@ def decode_records(raw: DataFrame, byte_order: str = RECORD_DOUBLE_ORDER) -> Dat
     is_double = F.col("topic").isin(*DOUBLE_TOPICS)
     is_text = F.col("topic").isin(*TEXT_TOPICS)
     return (raw.where(reject_reason().isNull())
+            .withColumn("__bits", F.when(is_double, double_bits(F.col("value"), byte_order)))
             .select("topic", bytes_to_long(F.col("key")).alias("property"),
                     "topic_partition", "msg_offset", "msg_ts",
-                    F.when(is_double, bytes_to_double(F.col("value"), byte_order)).alias("num_value"),
+                    double_from_bits(F.col("__bits")).alias("num_value"),
                     F.when(is_text, bytes_to_text(F.col("value"))).alias("text_value"),
                     F.col("value").isNull().alias("is_tombstone")))
 
