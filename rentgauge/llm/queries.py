@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, rules, search
-from rentgauge.llm.common import read_table
+from rentgauge.llm import credentials, packing, quality, rules, search
+from rentgauge.llm.common import fold, read_table
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out to measure it."""
+    scores = quality.score_documents(read_table(spark, root, "documents"),
+                                     read_table(spark, root, "labels"), fold() != 0)
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -15,6 +25,12 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "labels"))
 
 
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer, 2048)
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document."""
     return credentials.secret_report(read_table(spark, root, "documents"))
