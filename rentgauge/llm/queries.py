@@ -7,9 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, packing, quality, rules, search
+from rentgauge.llm import credentials, packing, quality, rules, search, simhash, urls
 from rentgauge.llm.common import fold, read_table
 
+# Which hosts and paths are allowed or blocked: (host, path, verdict).
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document; a fifth of the labels is held out to measure it."""
@@ -25,12 +34,25 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "labels"))
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    groups = simhash.near_duplicates(read_table(spark, root, "documents"), 3, 2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
+
+
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer, 2048)
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by its URL and those of its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_pages(read_table(spark, root, "pages"), rules)
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document."""
     return credentials.secret_report(read_table(spark, root, "documents"))
