@@ -8,6 +8,7 @@ are told apart by a 64-bit hash.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 
@@ -39,6 +40,32 @@ def certain_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class WordIds:
+    """Ids of whole texts from the ids of their words, each of which is looked up once."""
+
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray],
+                 ids_of: Callable[[list[bytes]], list[bytes]]):
+        self.cuts, self.ids_of = cuts, ids_of
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, block: spans.Block) -> list[bytes]:
+        """The ids of each text of a block, as little-endian 32-bit numbers."""
+        data = block.data
+        starts, ends = block.runs(np.ones(len(data), dtype=bool), self.cuts(data))
+        keys, first, which = np.unique(spans.byte_hashes(block, starts, ends),
+                                       return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        raw = data.tobytes()
+        words = [raw[starts[first[i]]:ends[first[i]]] for i in new]
+        self.known.update(zip((keys[i] for i in new), self.ids_of(words), strict=True))
+        pieces = np.array([self.known[key] for key in keys] + [b""], dtype=object)[which]
+        edges = np.searchsorted(starts, block.bounds).tolist()
+        return [b"".join(pieces[a:b]) for a, b in zip(edges, edges[1:])]
+
+
 class TokenIds:
     """Token ids by a ``tokenizers`` file, for one Python process."""
 
@@ -48,34 +75,22 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, bytes] = {}
+        self.words = WordIds(certain_cuts, self._ids)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def encode(self, block: spans.Block) -> list[bytes]:
         """The ids of each text of a block, as little-endian 32-bit numbers."""
-        data, bounds = block.data, block.bounds
-        starts, ends = block.runs(np.ones(len(data), dtype=bool), certain_cuts(data))
-        keys, first, which = np.unique(spans.byte_hashes(block, starts, ends),
-                                       return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw = data.tobytes()
-        texts = [raw[starts[first[i]]:ends[first[i]]].decode() for i in new]
-        self.known.update(zip((keys[i] for i in new), self._ids(texts), strict=True))
-        pieces = np.array([self.known[key] for key in keys] + [b""], dtype=object)[which]
-        edges = np.searchsorted(starts, bounds).tolist()
-        out = [b"".join(pieces[a:b]) for a, b in zip(edges, edges[1:])]
+        out = self.words.encode(block)
+        raw = block.data.tobytes()
         for token in self.special:  # one token even inside a word
             if token in raw:
                 for row in range(len(block)):
-                    text = raw[bounds[row]:bounds[row + 1]]
+                    text = raw[block.bounds[row]:block.bounds[row + 1]]
                     if token in text:
-                        out[row] = self._ids([text.decode()])[0]
+                        out[row] = self._ids([text])[0]
         return out
 
 

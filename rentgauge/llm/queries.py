@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, packing, quality, rules, search, simhash, urls
+from rentgauge.llm import credentials, packing, quality, rules, search, simhash, unigram, urls
 from rentgauge.llm.common import fold, read_table
 
 # Which hosts and paths are allowed or blocked: (host, path, verdict).
@@ -53,6 +53,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_pages(read_table(spark, root, "pages"), rules)
 
 
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text they decode to."""
+    model = unigram.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = unigram.encode_documents(read_table(spark, root, "documents"), model)
+    return unigram.decode_documents(encoded, model)
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document."""
     return credentials.secret_report(read_table(spark, root, "documents"))

@@ -136,8 +136,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     grouped = connected_components(links).withColumnRenamed("node", "fingerprint")
     lows = (grouped.join(distinct, "fingerprint").groupBy("component")
             .agg(F.min("first").alias("low")))
-    names = (distinct.join(grouped.join(lows, "component"), "fingerprint", "left")
-             .select("fingerprint", F.coalesce("low", "first").alias("component_id")))
+    # Written out first, so that Spark can split a fingerprint of very many copies in the last join.
+    names = stage(distinct.join(grouped.join(lows, "component"), "fingerprint", "left")
+                  .select("fingerprint", F.coalesce("low", "first").alias("component_id")), "names")
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
