@@ -14,7 +14,7 @@ import numpy as np
 
 from rentgauge.llm import spans
 
-MAX_KNOWN = 500_000
+MAX_KNOWN = 300_000
 
 
 def _ascii(test) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, packing, quality, rules, search, simhash, unigram, urls
+from rentgauge.llm import credentials, lines, packing, quality, rules, search, simhash, unigram, urls
 from rentgauge.llm.common import fold, read_table
 
 # Which hosts and paths are allowed or blocked: (host, path, verdict).
@@ -68,3 +68,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return search.top_matches(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def line_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that repeats or nearly repeats an earlier line of the corpus, and that line."""
+    return lines.repeated_lines(read_table(spark, root, "documents"))
