@@ -77,8 +77,10 @@ def candidate_pairs(keys: DataFrame, hubs: int = 4) -> DataFrame:
 
 
 def _shingles(line: str) -> Column:
-    """All runs of ``SHINGLE`` characters, each once."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+    """The hash of every run of ``SHINGLE`` characters of a line."""
+    units = F.encode(line, "UTF-16BE")
+    return F.transform(F.sequence(F.lit(0), (F.octet_length(units) / 2).cast("int") - SHINGLE),
+                       lambda at: F.xxhash64(F.substring(units, 2 * at + 1, F.lit(2 * SHINGLE))))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, hubs: int = 4) -> DataFrame:
@@ -86,11 +88,12 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, hubs: int =
     pairs = stage(candidate_pairs(band_keys(lines), hubs), "line-pairs")
     wanted = pairs.select(F.col("node").alias("line_id")).union(pairs.select("other")).distinct()
     texts = stage(lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
-                  .groupBy("line_id").agg(F.min("line").alias("line")), "line-texts")
-    both = (pairs.join(texts.toDF("node", "a"), "node").join(texts.toDF("other", "b"), "other")
-            .select("node", "other", _shingles("a").alias("a"), _shingles("b").alias("b"))
-            .withColumn("common", F.size(F.array_intersect("a", "b"))))
-    return (both.where(F.col("common") >= similarity * (F.size("a") + F.size("b") - F.col("common")))
+                  .groupBy("line_id").agg(F.min("line").alias("line"))
+                  .withColumn("size", F.size(F.array_distinct(_shingles("line")))), "line-texts")
+    common = F.size(F.array_intersect(_shingles("a"), _shingles("b")))
+    return (pairs.join(texts.toDF("node", "a", "a_size"), "node")
+            .join(texts.toDF("other", "b", "b_size"), "other")
+            .where(common * (1 + similarity) >= similarity * (F.col("a_size") + F.col("b_size")))
             .select("node", "other"))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, lines, packing, quality, rules, search, simhash, unigram, urls
+from rentgauge.llm import credentials, lines, packing, passages, quality, rules, search, simhash, unigram, urls
 from rentgauge.llm.common import fold, read_table
 
 # Which hosts and paths are allowed or blocked: (host, path, verdict).
@@ -28,6 +28,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of at least 50 words that several documents share."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the base limits and the learned rules keep."""
     return rules.judge_documents(read_table(spark, root, "documents"),
