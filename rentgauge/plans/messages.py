@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentgauge.config import DEFAULT_ZIPS, DOUBLE_TOPICS, PROFILE_TOPICS
+from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS
 from rentgauge.functions.arith import is_finite
 from rentgauge.operators import messages as msg
 from rentgauge.operators.sequence import prior_max
@@ -119,13 +119,10 @@ def profile_filter(profile: DataFrame, zips: Iterable[str] | None = None,
 
 
 def profile_filter_job(spark: SparkSession, source,
-                       zips: Iterable[str] | None = tuple(str(z) for z in DEFAULT_ZIPS),
+                       zips: Iterable[str] | None = None,
                        pmin: float | None = None, pmax: float | None = None,
                        min_scores: dict[str, float] | None = None) -> DataFrame:
-    """``profile_filter`` over the profiles built from the stored records.
-
-    By default it narrows to the five default ZIP codes, as the dashboard opens.
-    """
+    """``profile_filter`` over the profiles built from the stored records."""
     return profile_filter(property_profile(spark, source), zips, pmin, pmax, min_scores)
 
 
@@ -166,8 +163,10 @@ def late_record_audit(spark: SparkSession, source, max_delay_seconds: float = 36
     recs = msg.distinct_records(_raw(spark, source)).select(
         "topic", "topic_partition", "msg_offset", "msg_ts")
     scanned = prior_max(recs, ["topic", "topic_partition"], "msg_offset", "msg_ts")
-    lateness = (F.unix_micros(F.col("prior_max").cast("timestamp"))
-                - F.unix_micros(F.col("msg_ts").cast("timestamp"))) / F.lit(1e6)
+    # A difference of zone-free times, so no clock change of the session's zone enters it.
+    gap = "(prior_max - msg_ts)"
+    lateness = F.expr(f"extract(day from {gap}) * 86400D + extract(hour from {gap}) * 3600"
+                      f" + extract(minute from {gap}) * 60 + extract(second from {gap})")
     return (scanned.where(F.col("prior_max").isNotNull())
             .withColumn("lateness_seconds", lateness)
             .where(F.col("lateness_seconds") > F.lit(float(max_delay_seconds)))

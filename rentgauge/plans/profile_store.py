@@ -9,7 +9,6 @@ after materialising the merged rows so the write does not read its own target.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, materialize, scratch_path
 from rentgauge.operators import messages as msg
 from rentgauge.plans.messages import PROFILE_COLUMNS
-from rentgauge.sources.tables import read_table
+from rentgauge.sources.tables import path_status, read_table
 
 DEFAULT_BUCKETS = 64
 
@@ -35,16 +34,12 @@ def recency_rows(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("property").agg(*aggs)
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) if "://" not in path or path.startswith("file:") else True
-
-
 def merge_records(spark: SparkSession, store: str, records: DataFrame,
                   buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of raw score records into the store at ``store``."""
     bucket = F.pmod(F.xxhash64("property"), F.lit(buckets)).cast("int")
     new = recency_rows(msg.decode_records(records)).withColumn("bucket", bucket)
-    if not _exists(store):
+    if path_status(spark, store) is None:
         new.write.mode("overwrite").partitionBy("bucket").parquet(store)
         return
     touched = new.select("bucket").distinct()

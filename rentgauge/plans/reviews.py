@@ -12,7 +12,6 @@ from rentgauge.config import DEFAULT_ZIPS
 from rentgauge.functions.text import tokens
 from rentgauge.operators import sentiment
 from rentgauge.operators.scope import in_scope, keep_in_scope
-from rentgauge.operators.sketches import heavy_hitters
 from rentgauge.sources.tables import as_tables
 
 
@@ -57,10 +56,16 @@ def sentiment_word_counts_by_zip(spark: SparkSession, source,
 
 
 def review_term_heavy_hitters(spark: SparkSession, source, support: float = 0.001) -> DataFrame:
-    """``(word, est_count)``: words of at least ``support`` of all review tokens,
-    found in one pass with a mergeable frequent-item sketch."""
+    """``(word, est_count)``: words of at least ``support`` of all review tokens, counted exactly.
+
+    Counts combine before the shuffle, so it carries one row per task and word.
+    """
     r = as_tables(spark, source)["review"]
-    return heavy_hitters(r.select(tokens(F.col("content")).alias("words")), support)
+    counts = (r.select(F.explode(tokens(F.col("content"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count").alias("total"))
+    return (counts.crossJoin(total).where(F.col("est_count") >= support * F.col("total"))
+            .select("word", "est_count"))
 
 
 def amenity_df_approx(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"file"`` or ``"folder"``, or None if nothing is there, as the path's own file system says."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan one table as a file stream: every new Parquet file is new input.
@@ -29,14 +38,12 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     ``{root}/{name}.parquet`` may be a folder that receives files over time, or
     one file beside the other tables (the folder is then watched for that name).
     """
-    import os
-
     schema = schemas.nullable(schemas.TABLES[name])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if os.path.isfile(path):
+    if path_status(spark, path) == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 

@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgauge.sources.tables import path_status
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -26,9 +28,7 @@ def upsert_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key across all recorded batches."""
-    import os
-
-    if path.startswith("/") and not os.path.exists(path):
+    if path_status(spark, path) is None:
         raise FileNotFoundError(path)
     changes = spark.read.parquet(path)
     cols = [c for c in changes.columns if c != "batch_id"]
