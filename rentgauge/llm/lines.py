@@ -77,10 +77,8 @@ def candidate_pairs(keys: DataFrame, hubs: int = 4) -> DataFrame:
 
 
 def _shingles(line: str) -> Column:
-    """The hash of every run of ``SHINGLE`` characters of a line."""
-    units = F.encode(line, "UTF-16BE")
-    return F.transform(F.sequence(F.lit(0), (F.octet_length(units) / 2).cast("int") - SHINGLE),
-                       lambda at: F.xxhash64(F.substring(units, 2 * at + 1, F.lit(2 * SHINGLE))))
+    """Every run of ``SHINGLE`` characters of a line."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, hubs: int = 4) -> DataFrame:

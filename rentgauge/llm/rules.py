@@ -24,14 +24,14 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
               "n_marks")
 SCHEMA = "doc_id bigint, " + ", ".join(f"{s} bigint" for s in STATISTICS)
 
-# What rules test, per word so that long and short texts compare.
+# What rules test: these statistics per word, so that long and short texts compare.
 FEATURES = {
-    "mean_word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines_per_word": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
-    "repeated_word_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "capitals_per_word": F.col("n_capitals") / F.greatest("n_words", F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.greatest("n_words", F.lit(1)),
+    "mean_word_length": "word_chars",
+    "symbols_per_word": "n_symbols",
+    "repeated_lines_per_word": "n_dup_lines",
+    "repeated_word_share": "n_repeat_words",
+    "capitals_per_word": "n_capitals",
+    "marks_per_word": "n_marks",
 }
 
 
@@ -200,7 +200,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_0
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     stats = stage(text_statistics(docs), "text-statistics").withColumn("base_failed", failed)
-    featured = stats.select("*", *(c.alias(name) for name, c in FEATURES.items()))
+    featured = stats.select("*", *(
+        (F.col(statistic) / F.greatest("n_words", F.lit(1))).alias(name)
+        for name, statistic in FEATURES.items()))
     sample = labelled_sample(labels, "quality", max_labelled)
     known = (featured.where("not base_failed").join(F.broadcast(sample), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
