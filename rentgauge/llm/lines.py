@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgauge.llm.common import stage
@@ -61,41 +61,76 @@ def band_keys(lines: DataFrame) -> DataFrame:
         "line_id", F.explode("keys").alias("key"))
 
 
-def candidate_pairs(keys: DataFrame, hubs: int = 4) -> DataFrame:
-    """Distinct pairs ``(node, other)`` of line ids that share a band.
+def shared_bands(keys: DataFrame) -> DataFrame:
+    """The rows ``(key, line_id)`` of bands that several lines share, and the first line of each band."""
+    firsts = (keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("line_id").alias("first"))
+              .where("lines > 1").select("key", "first"))
+    return keys.join(firsts, "key")
 
-    Every line is paired with the first ``hubs`` lines of its band, so small bands give all pairs
-    and a band of very many near-copies gives a few links for each of them.
+
+def unconnected_pairs(bands: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(node, other)`` of a band that ``groups`` (line_id, component) leaves apart.
+
+    Pairs whose numbers of shingles differ too much to be similar are left out.
     """
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    met = stage(keys.join(shared, "key"), "shared-bands")
-    order = Window.partitionBy("key").orderBy("line_id")
-    first = (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
-             .select("key", F.col("line_id").alias("other")))
-    return (met.join(first, "key").where("other < line_id")
-            .select(F.col("line_id").alias("node"), "other").distinct())
-
-
-def _shingles(line: str) -> Column:
-    """Every run of ``SHINGLE`` characters of a line."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-
-
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, hubs: int = 4) -> DataFrame:
-    """Links ``(node, other)`` between the ids of distinct lines at least this similar."""
-    pairs = stage(candidate_pairs(band_keys(lines), hubs), "line-pairs")
-    wanted = pairs.select(F.col("node").alias("line_id")).union(pairs.select("other")).distinct()
-    texts = stage(lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
-                  .groupBy("line_id").agg(F.min("line").alias("line"))
-                  .withColumn("size", F.size(F.array_distinct(_shingles("line")))), "line-texts")
+    placed = (bands.join(groups, "line_id", "left")
+              .withColumn("component", F.coalesce("component", "line_id")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    apart = stage(placed.join(mixed, "key"), "unconnected-lines")
+    other = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "size", "component")))
+    return (apart.join(other, "key")
+            # The first line of a band has met all others already.
+            .where("other_line_id < line_id and other_line_id != first and component != other_component")
+            .where(F.least("size", "other_size") >= similarity * F.greatest("size", "other_size"))
+            .select(F.col("line_id").alias("node"), F.col("other_line_id").alias("other")).distinct())
+
+
+def _shingles(units: str) -> Column:
+    """The hash of every run of ``SHINGLE`` characters of a line in UTF-16."""
+    return F.expr(f"transform(sequence(1, octet_length({units}) - {2 * SHINGLE - 1}, 2),"
+                  f" at -> xxhash64(substring({units}, at, {2 * SHINGLE})))")
+
+
+def line_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(line_id, units, size)``: each distinct line among ``wanted`` ids and its number of shingles."""
+    texts = (lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
+             .dropDuplicates(["line_id"]).select("line_id", F.encode("line", "UTF-16BE").alias("units")))
+    return texts.withColumn("size", F.size(F.array_distinct(_shingles("units"))))
+
+
+def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (node, other) whose shingles have at least this Jaccard similarity."""
+    a, b = F.col("a_size"), F.col("b_size")
     common = F.size(F.array_intersect(_shingles("a"), _shingles("b")))
     return (pairs.join(texts.toDF("node", "a", "a_size"), "node")
             .join(texts.toDF("other", "b", "b_size"), "other")
-            .where(common * (1 + similarity) >= similarity * (F.col("a_size") + F.col("b_size")))
+            .where(F.when(F.least(a, b) >= similarity * F.greatest(a, b),
+                          common * (1 + similarity) >= similarity * (a + b)))
             .select("node", "other"))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, hubs: int = 4) -> DataFrame:
+def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(line_id, component)`` of distinct lines that chains of similar lines connect.
+
+    Every line is first compared with the first line of each of its bands. Pairs of a band that this
+    leaves unconnected are compared next, so a large group of copies costs a few comparisons a line
+    and no link between groups is lost.
+    """
+    bands = stage(shared_bands(band_keys(lines)), "shared-bands")
+    wanted = stage(bands.select("line_id").distinct(), "compared-lines")
+    texts = stage(line_texts(lines, wanted), "line-texts")
+    pairs = bands.where("first < line_id").select(F.col("line_id").alias("node"), F.col("first").alias("other"))
+    near = stage(compare_lines(pairs.distinct(), texts, similarity), "similar-lines")
+    groups = connected_components(near).toDF("line_id", "component")
+    sized = bands.join(texts.select("line_id", "size"), "line_id")
+    rest = stage(compare_lines(unconnected_pairs(sized, groups, similarity), texts, similarity), "similar-lines")
+    if rest.isEmpty():
+        return groups
+    return connected_components(groups.toDF("node", "other").union(rest)).toDF("line_id", "component")
+
+
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line_no, kept_doc_id, kept_line_no)`` of every line that copies an earlier one.
 
     Lines are cut at newlines and numbered from 0; those under ``MIN_CHARS`` characters never count
@@ -103,7 +138,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, hubs: int =
     have no such lines. Rows that share an id are one document, and a row without an id comes first.
     """
     lines = numbered_lines(docs)
-    groups = connected_components(similar_lines(lines, similarity, hubs)).toDF("line_id", "component")
+    groups = similar_lines(lines, similarity)
     placed = stage(lines.select("doc_id", "line_no", line_id(F.col("line")).alias("line_id"))
                    .join(groups, "line_id", "left")
                    .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("component")),
