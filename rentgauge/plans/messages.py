@@ -1,5 +1,9 @@
 """Jobs over the raw score-record stream as stored: decoding, profiles,
-history, compaction and audits."""
+history, compaction and audits.
+
+Jobs that decode values take the ``byte_order`` of the doubles: ``"little"`` for
+stored records, the default, and ``"big"`` for messages that the scoring jobs publish.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS
+from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, RECORD_DOUBLE_ORDER
 from rentgauge.functions.arith import is_finite
 from rentgauge.operators import messages as msg
 from rentgauge.operators.sequence import prior_max
@@ -29,9 +33,9 @@ def _raw(spark: SparkSession, source) -> DataFrame:
     return read_table(spark, source, "score_messages")
 
 
-def message_decode(spark: SparkSession, source) -> DataFrame:
+def message_decode(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """One typed row per distinct valid record (see ``operators.messages``)."""
-    return msg.distinct_records(msg.decode_records(_raw(spark, source)))
+    return msg.distinct_records(msg.decode_records(_raw(spark, source), byte_order))
 
 
 def message_quarantine(spark: SparkSession, source) -> DataFrame:
@@ -39,15 +43,16 @@ def message_quarantine(spark: SparkSession, source) -> DataFrame:
     return msg.distinct_records(msg.quarantine(_raw(spark, source)))
 
 
-def decode_to_tables(spark: SparkSession, source, out_dir: str) -> None:
+def decode_to_tables(spark: SparkSession, source, out_dir: str,
+                     byte_order: str = RECORD_DOUBLE_ORDER) -> None:
     """Write decoded records and the quarantine as Parquet under ``out_dir``."""
-    message_decode(spark, source).write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    message_decode(spark, source, byte_order).write.mode("overwrite").parquet(f"{out_dir}/decoded")
     message_quarantine(spark, source).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
-def property_profile(spark: SparkSession, source) -> DataFrame:
+def property_profile(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """One row per property: the newest value of each topic and ``updated_at``."""
-    return msg.latest_values(msg.decode_records(_raw(spark, source))).select(*PROFILE_COLUMNS)
+    return msg.latest_values(msg.decode_records(_raw(spark, source), byte_order)).select(*PROFILE_COLUMNS)
 
 
 def write_profile(profile: DataFrame, path: str) -> None:
@@ -55,14 +60,15 @@ def write_profile(profile: DataFrame, path: str) -> None:
     profile.repartition("property").write.mode("overwrite").parquet(path)
 
 
-def profile_as_of(spark: SparkSession, source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def profile_as_of(spark: SparkSession, source, as_of: datetime = DEFAULT_AS_OF,
+                  byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """Profiles from the records created at or before ``as_of`` only."""
     raw = _raw(spark, source).where(F.col("msg_ts") <= F.lit(as_of).cast("timestamp_ntz"))
-    return property_profile(spark, raw)
+    return property_profile(spark, raw, byte_order)
 
 
 def profile_diff(spark: SparkSession, source, t1: datetime = DEFAULT_DIFF_FROM,
-                 t2: datetime = DEFAULT_DIFF_TO) -> DataFrame:
+                 t2: datetime = DEFAULT_DIFF_TO, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """One row per property and topic whose value differs between ``t1`` and ``t2``.
 
     Both instants are taken in one aggregate: per topic, the newest record up
@@ -70,7 +76,7 @@ def profile_diff(spark: SparkSession, source, t1: datetime = DEFAULT_DIFF_FROM,
     """
     t1c = F.lit(t1).cast("timestamp_ntz")
     t2c = F.lit(t2).cast("timestamp_ntz")
-    decoded = msg.decode_records(_raw(spark, source).where(F.col("msg_ts") <= t2c))
+    decoded = msg.decode_records(_raw(spark, source).where(F.col("msg_ts") <= t2c), byte_order)
     aggs = []
     for t in PROFILE_TOPICS:
         value = "num_value" if t in DOUBLE_TOPICS else "text_value"
@@ -121,17 +127,18 @@ def profile_filter(profile: DataFrame, zips: Iterable[str] | None = None,
 def profile_filter_job(spark: SparkSession, source,
                        zips: Iterable[str] | None = None,
                        pmin: float | None = None, pmax: float | None = None,
-                       min_scores: dict[str, float] | None = None) -> DataFrame:
+                       min_scores: dict[str, float] | None = None,
+                       byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """``profile_filter`` over the profiles built from the stored records."""
-    return profile_filter(property_profile(spark, source), zips, pmin, pmax, min_scores)
+    return profile_filter(property_profile(spark, source, byte_order), zips, pmin, pmax, min_scores)
 
 
-def profile_documents(spark: SparkSession, source) -> DataFrame:
+def profile_documents(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """``(property, doc)``: each profile as a JSON object for the search index.
 
     NaN and infinite doubles become JSON null; ``updated_at`` is ISO-8601 UTC.
     """
-    p = property_profile(spark, source)
+    p = property_profile(spark, source, byte_order)
     fields = [F.col("property").alias("id")]
     for t in PROFILE_TOPICS:
         c = F.col(t)
@@ -177,9 +184,9 @@ def _series_window():
     return Window.partitionBy("property", "topic").orderBy("msg_ts", "msg_offset")
 
 
-def price_change_log(spark: SparkSession, source) -> DataFrame:
+def price_change_log(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """Every change of a listing's published min or max price, in creation order."""
-    recs = (message_decode(spark, source)
+    recs = (message_decode(spark, source, byte_order)
             .where(F.col("topic").isin("minprice", "maxprice") & ~F.col("is_tombstone")))
     return price_changes(recs)
 
@@ -194,14 +201,14 @@ def price_changes(recs: DataFrame) -> DataFrame:
             .drop("__first"))
 
 
-def profile_history(spark: SparkSession, source) -> DataFrame:
+def profile_history(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """Each value every profile attribute held, with the span it held it.
 
     A record equal to its predecessor (NaN equal to NaN, tombstone to
     tombstone) continues the version; ``valid_to`` is the next version's start.
     Records sharing one creation instant count as the last of them.
     """
-    decoded = message_decode(spark, source)
+    decoded = message_decode(spark, source, byte_order)
     # At one instant only the last record (highest offset) is the value held.
     recs = (decoded.groupBy("property", "topic", "msg_ts")
             .agg(F.max(F.struct("msg_offset", "num_value", "text_value", "is_tombstone")).alias("r"))

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, materialize, scratch_path
+from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, RECORD_DOUBLE_ORDER, materialize, scratch_path
 from rentgauge.operators import messages as msg
 from rentgauge.plans.messages import PROFILE_COLUMNS
 from rentgauge.sources.tables import path_status, read_table
@@ -35,10 +35,10 @@ def recency_rows(decoded: DataFrame) -> DataFrame:
 
 
 def merge_records(spark: SparkSession, store: str, records: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+                  buckets: int = DEFAULT_BUCKETS, byte_order: str = RECORD_DOUBLE_ORDER) -> None:
     """Merge a batch of raw score records into the store at ``store``."""
     bucket = F.pmod(F.xxhash64("property"), F.lit(buckets)).cast("int")
-    new = recency_rows(msg.decode_records(records)).withColumn("bucket", bucket)
+    new = recency_rows(msg.decode_records(records, byte_order)).withColumn("bucket", bucket)
     if path_status(spark, store) is None:
         new.write.mode("overwrite").partitionBy("bucket").parquet(store)
         return
@@ -59,7 +59,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, root: str, store: str | None = None,
-                   cut: datetime = datetime(2026, 7, 15), overlap_days: int = 7) -> DataFrame:
+                   cut: datetime = datetime(2026, 7, 15), overlap_days: int = 7,
+                   byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:
     """Build a store from the records created before ``cut``, then merge a second,
     overlapping batch (everything from ``overlap_days`` before ``cut``) into it.
 
@@ -70,7 +71,7 @@ def profile_upsert(spark: SparkSession, root: str, store: str | None = None,
     store = store or scratch_path(spark, "profile-store")
     raw = read_table(spark, root, "score_messages")
     cut_col = F.lit(cut).cast("timestamp_ntz")
-    merge_records(spark, store, raw.where(F.col("msg_ts") < cut_col))
+    merge_records(spark, store, raw.where(F.col("msg_ts") < cut_col), byte_order=byte_order)
     merge_records(spark, store, raw.where(
-        F.col("msg_ts") >= F.lit(cut - timedelta(days=overlap_days)).cast("timestamp_ntz")))
+        F.col("msg_ts") >= F.lit(cut - timedelta(days=overlap_days)).cast("timestamp_ntz")), byte_order=byte_order)
     return read_store(spark, store)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentgauge.config import DEFAULT_ZIPS
+from rentgauge.config import DEFAULT_ZIPS, RECORD_DOUBLE_ORDER
 from rentgauge.operators import messages as msg
 from rentgauge.operators import sentiment
 from rentgauge.operators.scope import in_scope, keep_in_scope
@@ -98,13 +98,14 @@ def read_rates(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- profiles --------------------------------------------------------------
 
 def start_profiles(records: DataFrame, out_dir: str, checkpoint: str,
-                   available_now: bool = False, interval: str | None = None) -> list[StreamingQuery]:
+                   available_now: bool = False, interval: str | None = None,
+                   byte_order: str = RECORD_DOUBLE_ORDER) -> list[StreamingQuery]:
     """Keep one profile row per property current, and quarantine bad records.
 
     The profile is a streaming aggregate with one state row per property and
     no watermark (attributes never expire); changed profiles are upserted.
     """
-    profiles = msg.latest_values(msg.decode_records(records)).select(*PROFILE_COLUMNS)
+    profiles = msg.latest_values(msg.decode_records(records, byte_order)).select(*PROFILE_COLUMNS)
     w = (profiles.writeStream.outputMode("update")
          .option("checkpointLocation", f"{checkpoint}/profiles")
          .foreachBatch(changelog.upsert_writer(f"{out_dir}/profiles")))
@@ -123,10 +124,10 @@ def read_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
 SERIES = ["property", "topic"]
 
 
-def _alert_batch(out_dir: str):
+def _alert_batch(out_dir: str, byte_order: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = (msg.distinct_records(msg.decode_records(batch))
+        recs = (msg.distinct_records(msg.decode_records(batch, byte_order))
                 .where(F.col("topic").isin("minprice", "maxprice") & ~F.col("is_tombstone")))
         changelog.write_batch(recs, f"{out_dir}/records", batch_id)
         touched = spark.read.parquet(f"{out_dir}/records/batch_id={batch_id}").select(*SERIES).distinct()
@@ -140,14 +141,15 @@ def _alert_batch(out_dir: str):
 
 
 def start_price_alerts(records: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                       available_now: bool = False, interval: str | None = None,
+                       byte_order: str = RECORD_DOUBLE_ORDER) -> StreamingQuery:
     """Rent-change alerts judged in creation order, corrected by late records.
 
     Each batch stores its price records, then recomputes the alerts of only the
     series (listing and topic) it touched from their stored history.
     """
     w = (records.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(_alert_batch(out_dir)))
+         .foreachBatch(_alert_batch(out_dir, byte_order)))
     return _trigger(w, available_now, interval).start()
 
 

@@ -152,3 +152,29 @@ def test_published_values_decode_back(spark):
         "value", bytes_to_double(F.col("value"), "big").alias("v")).collect()
     for r in rows:
         assert struct.pack(">d", r.v) == bytes(r.value)
+
+
+def test_published_messages_read_back_as_profiles(spark):
+    """What a scoring run publishes is what the profiles hold, in the byte order that it writes."""
+    from pyspark.sql import functions as F
+
+    from rentgauge.functions.codec import bytes_to_double, bytes_to_long, bytes_to_text
+    from rentgauge.plans import publish
+    from tests.fixtures import golden_tables
+
+    sent = publish.score_all_properties(spark, golden_tables(spark))
+    # A listing with tied schools has several names; keep one message per topic and key.
+    sent = sent.groupBy("topic", "key").agg(F.min("value").alias("value"))
+    records = sent.select("topic", F.lit(0).alias("topic_partition"),
+                          F.xxhash64("topic", "key").alias("msg_offset"),
+                          F.lit("2026-01-01").cast("timestamp_ntz").alias("msg_ts"), "key", "value")
+    profiles = {r.property: r for r in messages.property_profile(spark, records, "big").collect()}
+    text = F.col("topic").isin("name", "address", "zip", "schoolname")
+    rows = sent.select("topic", bytes_to_long(F.col("key")).alias("property"),
+                       F.when(text, bytes_to_text(F.col("value"))).alias("text"),
+                       F.when(~text, bytes_to_double(F.col("value"), "big")).alias("number")).collect()
+    assert len({r.topic for r in rows}) == 11
+    for r in rows:
+        held = profiles[r.property][r.topic]
+        wanted = r.text if r.number is None else r.number
+        assert held == wanted or (held != held and wanted != wanted)
