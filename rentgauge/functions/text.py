@@ -32,6 +32,16 @@ def squeeze_space(c: Column) -> Column:
     return F.regexp_replace(trim_space(c), SPACE_RUN_PATTERN, " ")
 
 
+def fold_case(c: Column) -> Column:
+    """Text in which case makes no difference, such as ``STRASSE`` and ``Straße``.
+
+    Upper-casing first unites letters that lower-casing alone keeps apart; a dotless i counts as i.
+    """
+    # The step in between also keeps the optimizer from reducing lower(upper(c)) to lower(c).
+    upper = F.replace(F.upper(c), F.lit("ẞ"), F.lit("SS"))
+    return F.translate(F.lower(upper), "ς", "σ")
+
+
 def sentences(text: Column) -> Column:
     """The trimmed sentences of a text that hold a letter or digit, in order.
 

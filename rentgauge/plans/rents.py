@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentgauge.config import DEFAULT_ZIPS
 from rentgauge.functions.ranges import priced, range_bounds
-from rentgauge.functions.text import squeeze_space
+from rentgauge.functions.text import fold_case, squeeze_space
 from rentgauge.operators.scope import in_scope, keep_in_scope
 from rentgauge.sources.tables import as_tables
 
@@ -62,19 +62,15 @@ def rent_quantiles_approx(spark: SparkSession, source, accuracy: int = 10_000) -
 def fee_type_summary(spark: SparkSession, source, zips: Iterable[int] = DEFAULT_ZIPS) -> DataFrame:
     """``(fee_kind, rows, listings, avg_lo, avg_hi, max_hi)`` over valid fees in scope.
 
-    The kind is the fee name lower-cased with white space squeezed.
+    The kind is the fee name case-folded with white space squeezed.
     """
     t = as_tables(spark, source)
     fees = keep_in_scope(t["expenses"], in_scope(t["property"], zips))
     valid, lo, hi = range_bounds(F.col("cost"))
-    return (fees.select(squeeze_space(F.lower("fee")).alias("fee_kind"), "property",
+    return (fees.select(squeeze_space(fold_case(F.col("fee"))).alias("fee_kind"), "property",
                         valid.alias("valid"), lo.alias("lo"), hi.alias("hi"))
             .where("valid")
             .groupBy("fee_kind")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("property").alias("listings"),
                  F.avg("lo").alias("avg_lo"), F.avg("hi").alias("avg_hi"),
                  F.max("hi").alias("max_hi")))
-
-
-def quantile_columns() -> Sequence[str]:
-    return list(QUANTILES)

@@ -87,11 +87,6 @@ LISTING_TABLES: tuple[str, ...] = (
 )
 
 
-def required_columns(name: str) -> list[str]:
-    """Columns of a table that may never be null."""
-    return [f.name for f in TABLES[name].fields if not f.nullable]
-
-
 def nullable(schema: T.StructType) -> T.StructType:
     """The same schema with every field nullable, for reading untrusted files."""
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])

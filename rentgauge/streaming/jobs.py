@@ -15,7 +15,6 @@ from rentgauge.operators import sentiment
 from rentgauge.operators.scope import in_scope, keep_in_scope
 from rentgauge.plans.messages import PROFILE_COLUMNS, price_changes
 from rentgauge.plans.publish import numeric_messages
-from rentgauge.sources.tables import read_table
 from rentgauge.streaming import changelog
 
 
@@ -197,13 +196,3 @@ def start_review_scores(reviews: DataFrame, property_df: DataFrame, lexicon: Dat
 
 def read_review_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return changelog.read_current(spark, f"{out_dir}/scores", ["property"]).select("property", "score")
-
-
-def record_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    from rentgauge.sources.tables import read_table_stream
-
-    return read_table_stream(spark, root, "score_messages", max_files_per_trigger)
-
-
-def static_tables(spark: SparkSession, root: str):
-    return read_table(spark, root, "property"), read_table(spark, root, "lexicon")

@@ -83,3 +83,20 @@ def test_details_prices(spark, tables):
     d = {r.property: (r.minprice, r.maxprice, r.zip)
          for r in scores.property_details(spark, tables).collect()}
     assert d[3] == (0.0, 0.0, "75082") and d[4] == (2000.0, 3000.0, "75074") and 5 not in d
+
+
+def test_fee_kinds_ignore_case_and_spacing(spark):
+    from pyspark.sql import functions as F
+
+    from rentgauge import schemas
+    from rentgauge.plans import rents
+    from rentgauge.sources.tables import ListingTables
+    from tests.fixtures import ROWS
+
+    fees = [("10-20", 1, "Straße  fee"), ("30-40", 2, " STRASSE FEE"), ("60-80", 2, "STRAẞE FEE"),
+            ("5-5", 3, "ΟΔΟΣ"), ("7-9", 3, "οδος"), ("1-3", 4, None), ("bad", 1, "strasse fee"), ("1-2", 5, "strasse fee")]
+    frames = {name: spark.createDataFrame(rows, schemas.nullable(schemas.TABLES[name]))
+              for name, rows in (ROWS | {"expenses": fees}).items()}
+    found = rents.fee_type_summary(spark, ListingTables.from_frames(spark, frames))
+    assert {tuple(r) for r in found.orderBy(F.col("fee_kind")).collect()} == {
+        ("strasse fee", 3, 2, 100 / 3, 140 / 3, 80), ("οδοσ", 2, 1, 6.0, 7.0, 9), (None, 1, 1, 1.0, 3.0, 3)}
