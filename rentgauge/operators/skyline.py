@@ -1,6 +1,6 @@
 """Skyline (Pareto front) of points where every coordinate is better when higher.
 
-Each partition reduces its points to a local skyline in Arrow batches; the
+A few strong points first discard most others. Each partition then reduces its points to a local skyline in Arrow batches; the
 local skylines are then merged pairwise (the partition count halves each
 round), so no step handles more than two partial skylines at once. The
 skyline of a union is the skyline of the union of skylines, so the result is
@@ -14,6 +14,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+STRONG_POINTS = 64
 
 
 def local_skyline(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.DataFrame:
@@ -40,6 +43,17 @@ def local_skyline(pdf: pd.DataFrame, cols: Sequence[str]) -> pd.DataFrame:
     return ordered[keep]
 
 
+def drop_clearly_beaten(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` without the rows that one of the ``STRONG_POINTS`` rows of greatest sum dominates."""
+    total = sum((F.col(c) for c in cols), F.lit(0.0))
+    strong = df.orderBy(total.desc()).limit(STRONG_POINTS).select(*(F.col(c).alias(f"__{c}") for c in cols))
+    as_good, better = F.lit(True), F.lit(False)
+    for c in cols:
+        as_good &= F.col(f"__{c}") >= F.col(c)
+        better |= F.col(f"__{c}") > F.col(c)
+    return df.join(F.broadcast(strong), as_good & better, "left_anti")
+
+
 def skyline(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The rows of ``df`` not dominated on ``cols`` by any other row."""
     cols = list(cols)
@@ -50,8 +64,9 @@ def skyline(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if frames:
             yield local_skyline(pd.concat(frames, ignore_index=True), cols)
 
+    left = drop_clearly_beaten(df, cols)
     parts = max(1, df.rdd.getNumPartitions())
-    current = df.mapInPandas(reduce_partition, schema)
+    current = left.mapInPandas(reduce_partition, schema)
     while parts > 1:
         parts = (parts + 1) // 2
         current = current.repartition(parts).mapInPandas(reduce_partition, schema)

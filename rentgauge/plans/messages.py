@@ -17,7 +17,7 @@ from rentgauge.config import DOUBLE_TOPICS, PROFILE_TOPICS, RECORD_DOUBLE_ORDER
 from rentgauge.functions.arith import is_finite
 from rentgauge.operators import messages as msg
 from rentgauge.operators.sequence import prior_max
-from rentgauge.sources.tables import read_table
+from rentgauge.sources.tables import as_tables
 
 PROFILE_COLUMNS = ["property", *PROFILE_TOPICS, "updated_at"]
 
@@ -30,7 +30,7 @@ DEFAULT_DIFF_TO = datetime(2026, 8, 1)
 def _raw(spark: SparkSession, source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    return read_table(spark, source, "score_messages")
+    return as_tables(spark, source)["score_messages"]
 
 
 def message_decode(spark: SparkSession, source, byte_order: str = RECORD_DOUBLE_ORDER) -> DataFrame:

@@ -6,7 +6,7 @@ scores of listings that stay in scope.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,16 +132,20 @@ def _labelled_sentences(t: ListingTables, zips) -> DataFrame:
     return sentiment.label_sentences(sentiment.review_sentences(reviews), t["lexicon"])
 
 
-def review_score(spark: SparkSession, source: Source,
-                 zips: Iterable[int] = DEFAULT_ZIPS) -> DataFrame:
+def review_score(spark: SparkSession, source: Source, zips: Iterable[int] = DEFAULT_ZIPS,
+                 scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(property, score)``: mean sentence sentiment plus mean star rating.
 
     Both means run over sentence rows, so a long review weighs more than a
-    short one. A listing with no sentence gets no row.
+    short one. A listing with no sentence gets no row. ``scorer`` replaces the
+    lexicon: it takes the rows of ``sentiment.review_sentences`` and adds a
+    column ``sentiment`` from 0 to 4, for example by a pretrained model.
     """
     t = as_tables(spark, source)
     reviews = keep_in_scope(t["review"], in_scope(t["property"], zips))
-    means = sentiment.property_sentiment_means(sentiment.review_sentences(reviews), t["lexicon"])
+    sents = sentiment.review_sentences(reviews)
+    means = (sentiment.property_sentiment_means(sents, t["lexicon"]) if scorer is None
+             else sentiment.sentiment_means(scorer(sents), ["property"]))
     return means.select("property", (F.col("avg_sentiment") + F.col("avg_rating")).alias("score"))
 
 

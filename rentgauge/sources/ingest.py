@@ -2,8 +2,8 @@
 
 Columns are matched by name ignoring case and cast to the declared types; a
 value that cannot be cast, or a null in a required column, rejects its row.
-Rejected rows go to a quarantine folder with the reason; repeated rows and
-dirty text are kept. Reruns replace the output.
+Rejected rows go to a quarantine folder as they were delivered, with the reason;
+repeated rows and dirty text are kept. Reruns replace the output.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ PARTITION_BY = {"property": ["zip"]}
 
 
 def conform(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` rows of one delivered table against its schema."""
+    """``(accepted, rejected)`` rows of one delivered table against its schema.
+
+    Rejected rows are ``(record, reason)``, where ``record`` holds every delivered column.
+    """
     declared = schemas.TABLES[name]
     by_lower = {c.lower(): c for c in raw.columns}
     cols, reasons = [], []
@@ -33,9 +36,10 @@ def conform(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         reasons.append(F.when(bad_cast, F.lit(f"{field.name}: cannot cast")))
         if not field.nullable:
             reasons.append(F.when(value.isNull(), F.lit(f"{field.name}: required")))
-    typed = raw.select(*cols, F.concat_ws("; ", F.array_compact(F.array(*reasons))).alias("__why"))
-    ok = typed.where(F.col("__why") == "").drop("__why")
-    bad = typed.where(F.col("__why") != "").withColumnRenamed("__why", "reason")
+    record = F.struct(*(F.col(f"`{c}`") for c in raw.columns)).alias("__record")
+    typed = raw.select(*cols, record, F.concat_ws("; ", F.array_compact(F.array(*reasons))).alias("__why"))
+    ok = typed.where(F.col("__why") == "").drop("__why", "__record")
+    bad = typed.where(F.col("__why") != "").select(F.col("__record").alias("record"), F.col("__why").alias("reason"))
     return ok, bad
 
 
@@ -60,6 +64,6 @@ def load_listing_tables(spark: SparkSession, source: str, out_dir: str | None =
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
         written = spark.read.parquet(f"{out_dir}/{name}.parquet").count()
         rejected = spark.read.parquet(f"{out_dir}/quarantine/{name}").count()
-        stats.append((name, written + rejected, written, rejected))
+        stats.append((name, raw.count(), written, rejected))
     return spark.createDataFrame(
         stats, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
