@@ -55,18 +55,6 @@ def label_sentences(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
             .drop("polarity"))
 
 
-def label_sentences_with_map_column(sents: DataFrame, map_col: str) -> DataFrame:
-    """Label sentences from a ``word -> polarity`` map held in column ``map_col``.
-
-    Used where a join and a grouping are not possible (inside a streaming
-    aggregation); each token is looked up in the row's map.
-    """
-    polarity = F.aggregate(
-        tokens(F.col("sentence")), F.lit(0),
-        lambda acc, w: acc + F.coalesce(F.try_element_at(F.col(map_col), w), F.lit(0)))
-    return sents.withColumn("sentiment", _label(polarity)).drop(map_col)
-
-
 def sentiment_means(labelled: DataFrame, keys: list[str]) -> DataFrame:
     """Mean sentiment over sentences and mean rating over sentences with a rating.
 
@@ -79,19 +67,27 @@ def sentiment_means(labelled: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("sentences"))
 
 
-def property_sentiment_means(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(property, avg_sentiment, avg_rating, sentences)`` without labelling every
-    sentence row: a sentence's label is ``2 + clamp(polarity)``, so the mean is
-    ``2 + (sum of clamped polarities) / sentences``. Sentence counts and ratings
-    and the per-sentence polarities are unioned and grouped once by listing.
+def property_sentiment_sums(sents: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(property, sentences, sentiment_sum, rated, rating_sum)`` of lexicon-labelled sentences.
+
+    The text is read once: every sentence yields its words and one empty word that
+    carries the rating. Sums combine map-side per sentence, then per listing.
     """
-    counts = sents.select("property", F.lit(1).alias("n"), "rating",
-                          F.lit(0).alias("offset"))
-    offsets = sentence_polarity(sents, lexicon).select(
-        "property", F.lit(0).alias("n"), F.lit(None).cast("int").alias("rating"),
-        _clamp(F.col("polarity")).cast("int").alias("offset"))
-    return (counts.unionByName(offsets).groupBy("property")
-            .agg(F.sum("n").alias("sentences"), F.avg("rating").alias("avg_rating"),
-                 F.sum("offset").alias("offset"))
-            .select("property", (F.lit(2.0) + F.col("offset") / F.col("sentences")).alias("avg_sentiment"),
-                    "avg_rating", "sentences"))
+    words = sents.select("review_id", "position", "property", "rating",
+                         F.explode(F.concat(F.array(F.lit("")), tokens(F.col("sentence")))).alias("word"))
+    start = F.col("word") == ""
+    labelled = (words.join(lexicon.select("word", "polarity"), "word", "left")
+                .groupBy("review_id", "position", "property")
+                .agg(F.count(F.when(start, 1)).alias("n"), F.sum("polarity").alias("polarity"),
+                     F.count(F.when(start, F.col("rating"))).alias("rated"),
+                     F.sum(F.when(start, F.col("rating"))).alias("rating_sum")))
+    return labelled.groupBy("property").agg(
+        F.sum("n").alias("sentences"),
+        F.sum(F.col("n") * _label(F.coalesce("polarity", F.lit(0)))).alias("sentiment_sum"),
+        F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum"))
+
+
+def score_of_sums(sums: DataFrame) -> DataFrame:
+    """``(property, score)``: mean sentiment plus mean rating, null where no sentence has a rating."""
+    rating = F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated"))
+    return sums.select("property", (F.col("sentiment_sum") / F.col("sentences") + rating).alias("score"))

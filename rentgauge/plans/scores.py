@@ -144,8 +144,9 @@ def review_score(spark: SparkSession, source: Source, zips: Iterable[int] = DEFA
     t = as_tables(spark, source)
     reviews = keep_in_scope(t["review"], in_scope(t["property"], zips))
     sents = sentiment.review_sentences(reviews)
-    means = (sentiment.property_sentiment_means(sents, t["lexicon"]) if scorer is None
-             else sentiment.sentiment_means(scorer(sents), ["property"]))
+    if scorer is None:
+        return sentiment.score_of_sums(sentiment.property_sentiment_sums(sents, t["lexicon"]))
+    means = sentiment.sentiment_means(scorer(sents), ["property"])
     return means.select("property", (F.col("avg_sentiment") + F.col("avg_rating")).alias("score"))
 
 

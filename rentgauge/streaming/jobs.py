@@ -167,32 +167,27 @@ def start_review_scores(reviews: DataFrame, property_df: DataFrame, lexicon: Dat
                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Keep review scores of in-scope listings current as reviews arrive.
 
-    Sentences are labelled without state: the static lexicon, as one map row,
-    is joined to the stream. Per listing the state holds sentence and rating
-    sums; each batch upserts the changed scores and publishes them as
-    ``reviewscore`` messages.
+    Each batch stores the sentence and rating sums of its own reviews, so the
+    stream holds no state and a replayed batch replaces itself. The new scores of
+    the listings it touched are published as ``reviewscore`` messages.
     """
-    scoped = keep_in_scope(reviews, in_scope(property_df, zips))
-    lex_map = lexicon.agg(F.map_from_entries(F.collect_list(F.struct("word", "polarity")))
-                          .alias("__lex"))
-    sents = sentiment.review_sentences(scoped).join(F.broadcast(lex_map), how="inner")
-    labelled = sentiment.label_sentences_with_map_column(sents, "__lex")
-    sums = labelled.groupBy("property").agg(
-        F.sum("sentiment").alias("sentiment_sum"), F.count(F.lit(1)).alias("sentences"),
-        F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"))
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.select(
-            "property",
-            (F.col("sentiment_sum") / F.col("sentences")
-             + F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated"))).alias("score"))
-        changelog.write_batch(scored, f"{out_dir}/scores", batch_id)
+        scoped = keep_in_scope(batch, in_scope(property_df, zips))
+        changelog.write_batch(sentiment.property_sentiment_sums(sentiment.review_sentences(scoped), lexicon),
+                              f"{out_dir}/sums", batch_id)
+        sums = batch.sparkSession.read.parquet(f"{out_dir}/sums").where(F.col("batch_id") <= batch_id)
+        touched = sums.where(F.col("batch_id") == batch_id).select("property")
+        scored = sentiment.score_of_sums(_total_sums(sums.join(touched, "property", "left_semi")))
         changelog.write_batch(numeric_messages(scored, "reviewscore"), f"{out_dir}/messages", batch_id)
 
-    w = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(publish))
+    w = reviews.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(w, available_now, interval).start()
 
 
+def _total_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("property").agg(
+        *(F.sum(c).alias(c) for c in ("sentences", "sentiment_sum", "rated", "rating_sum")))
+
+
 def read_review_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.read_current(spark, f"{out_dir}/scores", ["property"]).select("property", "score")
+    return sentiment.score_of_sums(_total_sums(spark.read.parquet(f"{out_dir}/sums")))
