@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 # The five ZIP codes a scoring run covers unless the caller names others.
 DEFAULT_ZIPS: tuple[int, ...] = (75252, 75080, 75082, 75074, 75093)
 
-# Topics whose values are 8-byte big-endian IEEE-754 doubles.
+# Topics whose values are 8-byte IEEE-754 doubles.
 DOUBLE_TOPICS: tuple[str, ...] = (
     "amenity", "expense", "reviewscore", "schoolscore", "schoolrating", "minprice", "maxprice",
 )

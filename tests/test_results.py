@@ -5,6 +5,7 @@ import os
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rentgauge.config import DEFAULT_ZIPS
 from rentgauge.operators.sequence import counts_below
 from rentgauge.operators.skyline import skyline
-from rentgauge.plans import amenities, messages, publish, quality, ranking, rents, reviews, scores
+from rentgauge.plans import amenities, consolidate, messages, publish, quality, ranking, rents, reviews, scores
 from rentgauge.sources.ingest import load_listing_tables
 from rentgauge.sources.tables import ListingTables
 from tests.compare import normalise
@@ -228,3 +229,39 @@ def test_published_messages_read_back_as_profiles(spark, work_dir):
     profile = messages.property_profile(spark, ListingTables.from_frames(spark, {"score_messages": log}), "big")
     assert rows(profile.select("property", "amenity").where("amenity is not null")) == rows(
         scores.amenity_score(spark, tables))
+
+
+def test_consolidated_tables(spark, work_dir):
+    source = data_dir("sf0.001")
+    first = consolidate.consolidate_listings(spark, source, f"{work_dir}/clean")
+    listings = read(source, "property")
+    twice = {r.property: r.keep_id for r in quality.property_duplicates(spark, source).collect()}
+    home = {i: twice.get(i, i) for i in listings.id}
+    amenity_rows, fee_rows = read(source, "property_amenity_map"), read(source, "expenses")
+    held = {(home[p], a) for a, p in zip(amenity_rows.amenity, amenity_rows.property) if a is not None and p in home}
+    fees = {(home[p], c, f) for c, p, f in zip(fee_rows.cost, fee_rows.property, fee_rows.fee) if p in home}
+    copies, amenity_n, fee_n = Counter(home.values()), Counter(h[0] for h in held), Counter(f[0] for f in fees)
+    assert rows(first.select("property", "copies", "amenities", "fees")) == normalise(
+        (p, n, amenity_n[p], fee_n[p]) for p, n in copies.items())
+    again = consolidate.consolidate_listings(spark, f"{work_dir}/clean", f"{work_dir}/again")
+    assert rows(again) == rows(first.withColumn("copies", F.lit(1)))
+
+
+def test_rank_movement(spark, root):
+    after = messages.message_decode(spark, root).agg(F.max("msg_ts")).first()[0]
+    places = []
+    for instant in (after - timedelta(days=14), after):
+        profiles = messages.profile_as_of(spark, root, instant).collect()
+        blend = dict.fromkeys((r.property for r in profiles), 0.0)
+        for k in ("amenity", "expense", "reviewscore", "schoolscore"):
+            values = [r[k] for r in profiles if finite(r[k])]
+            for r in profiles:
+                if finite(r[k]):
+                    lo, hi = min(values), max(values)
+                    blend[r.property] += 0.25 * (1.0 if lo == hi else (r[k] - lo) / (hi - lo))
+        places.append({p: 1 + sum(round(o, 6) > round(b, 6) for o in blend.values()) for p, b in blend.items()})
+    before, now = places
+    want = [(p, before.get(p), now.get(p), before[p] - now[p] if p in before and p in now else None)
+            for p in before.keys() | now.keys()]
+    moved = ranking.rank_movement(spark, root)
+    assert rows(moved.select("property", "place_before", "place_after", "change")) == normalise(want)
