@@ -265,3 +265,31 @@ def test_rank_movement(spark, root):
             for p in before.keys() | now.keys()]
     moved = ranking.rank_movement(spark, root)
     assert rows(moved.select("property", "place_before", "place_after", "change")) == normalise(want)
+
+
+def test_published_changes_settle(spark, work_dir):
+    source = data_dir("sf0.001")
+    changes = publish.publish_changes(spark, source, path=f"{work_dir}/changes")
+    assert changes.count() == spark.read.parquet(f"{work_dir}/changes").count() > 0
+    stored = spark.read.parquet(f"{source}/score_messages.parquet")
+    newest = stored.agg(F.max("msg_ts")).first()[0]
+    sent = (spark.read.parquet(f"{work_dir}/changes").select(
+        "topic", F.lit(9).alias("topic_partition"), F.monotonically_increasing_id().alias("msg_offset"),
+        F.lit(newest + timedelta(days=1)).cast(stored.schema["msg_ts"].dataType).alias("msg_ts"), "key", "value"))
+    names = ("property", "amenity", "property_amenity_map", "expenses", "review", "school", "property_school", "lexicon")
+    tables = {n: spark.read.parquet(f"{source}/{n}.parquet") for n in names}
+    later = ListingTables.from_frames(spark, tables | {"score_messages": stored.select(sent.columns).union(sent)})
+    profile = messages.property_profile(spark, later)
+    assert rows(profile.select("property", "expense").where("expense is not null")) == rows(
+        scores.expense_score(spark, source).where("score is not null"))
+    assert publish.publish_changes(spark, later).isEmpty()
+
+
+def test_changed_values(spark):
+    inf, nan = math.inf, math.nan
+    held = [("a", 1, 1.0), ("a", 2, nan), ("a", 3, inf), ("a", 4, 2.0), ("a", 5, 1.0), ("a", 7, inf)]
+    new = [("a", 1, 1.0 + 1e-12), ("a", 2, nan), ("a", 3, 1.0), ("a", 5, 1.1), ("a", 6, 3.0), ("a", 7, inf)]
+    found = publish.changed_values(
+        spark.createDataFrame(held, "topic string, property long, held_num double").withColumn("held_text", F.lit(None).cast("string")),
+        spark.createDataFrame(new, "topic string, property long, num_value double").withColumn("text_value", F.lit(None).cast("string")))
+    assert {r.property: r.num_value for r in found.collect()} == {3: 1.0, 4: None, 5: 1.1, 6: 3.0}
