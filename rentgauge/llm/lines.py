@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rentgauge.llm.common import stage
 from rentgauge.llm.components import connected_components
 
-SHINGLE = 12
+# One changed character in the middle leaves a line of 49 characters or more similar enough.
+SHINGLE = 5
 SIMILARITY = 0.8
 # Finds 98.5 % of the pairs that are just similar enough, and nearly all closer ones.
 BANDS, ROWS = 8, 4
