@@ -24,8 +24,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Finds 98.5 % of the pairs that are just similar enough, and nearly all closer ones.
 BANDS, ROWS = 8, 4
-# Short lines are headings, list items and the like, which repeat without being copies.
-MIN_CHARS = 40
 _rng = random.Random(11)
 _FLIPS = [_rng.getrandbits(63) for _ in range(BANDS * ROWS)]
 
@@ -35,9 +33,9 @@ def line_id(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line)`` of every line long enough to compare, numbered from 0."""
+    """``(doc_id, line_no, line)`` of every line that is not blank, numbered from 0."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= MIN_CHARS))
+            .where(F.col("line").rlike(r"\S")))
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -48,6 +46,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
     """
     units = F.encode("line", "UTF-16BE")
     shingles = (lines.select(line_id(F.col("line")).alias("line_id"), units.alias("units"))
+                .where(F.octet_length("units") >= 2 * SHINGLE)
                 .withColumn("at", F.explode(F.sequence(
                     F.lit(0), (F.octet_length("units") / 2).cast("int") - SHINGLE)))
                 .select("line_id", F.xxhash64(F.expr(f"substring(units, 2 * at + 1, {2 * SHINGLE})"))
@@ -134,8 +133,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line_no, kept_doc_id, kept_line_no)`` of every line that copies an earlier one.
 
-    Lines are cut at newlines and numbered from 0; those under ``MIN_CHARS`` characters never count
-    as copies. The first line of a component, by document id and number, stays. Null and empty texts
+    Lines are cut at newlines and numbered from 0; blank ones never count as copies, and those
+    shorter than a shingle only where they are equal. The first line of a component, by document id and number, stays. Null and empty texts
     have no such lines. Rows that share an id are one document, and a row without an id comes first.
     """
     lines = numbered_lines(docs)
