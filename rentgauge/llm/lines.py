@@ -22,8 +22,8 @@ from rentgauge.llm.components import connected_components
 # One changed character in the middle leaves a line of 49 characters or more similar enough.
 SHINGLE = 5
 SIMILARITY = 0.8
-# Finds 98.5 % of the pairs that are just similar enough, and nearly all closer ones.
-BANDS, ROWS = 8, 4
+# Finds 98.7 % of the pairs that are just similar enough, and nearly all closer ones.
+BANDS, ROWS = 11, 5
 _rng = random.Random(11)
 _FLIPS = [_rng.getrandbits(63) for _ in range(BANDS * ROWS)]
 
@@ -41,8 +41,7 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def band_keys(lines: DataFrame) -> DataFrame:
     """``(line_id, key)``: one key per band of the signature of each distinct line.
 
-    Minima run over a quarter of the shingles, the same ones in every line, chosen by hash; a line
-    whose shingles all fall outside that quarter has no key.
+    Lines shorter than a shingle have no key.
     """
     units = F.encode("line", "UTF-16BE")
     shingles = (lines.select(line_id(F.col("line")).alias("line_id"), units.alias("units"))
@@ -50,8 +49,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
                 .withColumn("at", F.explode(F.sequence(
                     F.lit(0), (F.octet_length("units") / 2).cast("int") - SHINGLE)))
                 .select("line_id", F.xxhash64(F.expr(f"substring(units, 2 * at + 1, {2 * SHINGLE})"))
-                        .alias("shingle"))
-                .where("shingle & 3 = 0"))
+                        .alias("shingle")))
     minima = shingles.groupBy("line_id").agg(*(
         F.min(F.shiftright(F.col("shingle").bitwiseXOR(F.lit(flip)), 32).cast("int")).alias(f"m{i}")
         for i, flip in enumerate(_FLIPS)))
