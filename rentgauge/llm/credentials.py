@@ -28,8 +28,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
-# Base64 text, possibly broken into lines as key files are.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Quoted strings, as in JSON, spell a line break as a backslash and a letter.
+LINE_BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+# Base64 text, possibly broken into lines as key files are. The letter of a line break is not part of it.
+BASE64 = re.compile(
+    r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nr])|(?<=\\[nr]))"
+    rf"[A-Za-z0-9+/]{{40,}}(?:(?:{LINE_BREAK.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
@@ -85,7 +89,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _decoded(run: str) -> bytes:
-    run = "".join(run.split())
+    run = LINE_BREAK.sub("", run)
     try:
         return base64.b64decode(run + "=" * (-len(run) % 4))
     except (binascii.Error, ValueError):
@@ -113,9 +117,10 @@ def _found(text: str) -> Iterator[tuple[str, int, int]]:
     for m in BASE64.finditer(text):
         if m[0][0] in "Mb":
             # The first word of a following line can look like one more line of the key.
-            for run in (m[0], m[0].rpartition("\n")[0].rstrip("\r")):
-                if is_private_key(_decoded(run)):
-                    yield "key", m.start(), m.start() + len(run)
+            breaks = [b.start() for b in LINE_BREAK.finditer(m[0])]
+            for size in (len(m[0]), *breaks[-1:]):
+                if is_private_key(_decoded(m[0][:size])):
+                    yield "key", m.start(), m.start() + size
                     break
     for m in TOKEN.finditer(text):
         if is_signed_token(m[1]):
