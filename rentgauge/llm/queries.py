@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgauge.llm import credentials, lines, packing, passages, quality, rules, search, simhash, unigram, urls
+from rentgauge.llm import credentials, lines, minhash, packing, passages, quality, rules, search, simhash, unigram, urls
 from rentgauge.llm.common import fold, read_table
 
 # Which hosts and paths are allowed or blocked: (host, path, verdict).
@@ -78,3 +78,10 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
 def line_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every line that repeats or nearly repeats an earlier line of the corpus, and that line."""
     return lines.repeated_lines(read_table(spark, root, "documents"))
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that are alike in 85 % of their shingles, directly or through others, and the one to keep."""
+    groups = minhash.near_duplicates(read_table(spark, root, "documents"))
+    first = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return groups.select("doc_id", "n_shingles", "component_id", first.alias("kept"))
