@@ -18,6 +18,7 @@ from rentgauge.operators import costs, schools, sentiment, weighting
 from rentgauge.operators.normalize import inverse_max_ratio, min_ratio
 from rentgauge.operators.scope import in_scope, keep_in_scope
 from rentgauge.operators.scope import scope_properties as _scope_properties
+from rentgauge.operators.sentiment_model import SentimentModel
 from rentgauge.sources.tables import ListingTables, as_tables
 
 Source = "str | ListingTables"
@@ -150,6 +151,13 @@ def review_score(spark: SparkSession, source: Source, zips: Iterable[int] = DEFA
     return means.select("property", (F.col("avg_sentiment") + F.col("avg_rating")).alias("score"))
 
 
+def review_score_model_sentiment(spark: SparkSession, source: Source, zips: Iterable[int] = DEFAULT_ZIPS) -> DataFrame:
+    """``review_score`` with sentences labelled by the pretrained network of the sentiment tables."""
+    t = as_tables(spark, source)
+    model = SentimentModel.load(t["sentiment_vectors"], t["sentiment_units"])
+    return review_score(spark, t, zips, scorer=model.label_sentences)
+
+
 # --- schools ---------------------------------------------------------------
 
 def _links(t: ListingTables, zips) -> DataFrame:
@@ -198,6 +206,7 @@ def property_details(spark: SparkSession, source: Source,
 __all__ = [
     "amenity_score", "amenity_term_frequency", "amenity_weights", "cost_range_parse",
     "expense_rejects", "expense_score", "fee_share", "ieee_divide", "property_amenity_weights",
-    "property_cost_totals", "property_details", "review_score", "review_sentence_sentiment",
+    "property_cost_totals", "property_details", "review_score",
+    "review_score_model_sentiment", "review_sentence_sentiment",
     "school_means", "school_score", "scope_properties", "top_school",
 ]

@@ -60,6 +60,18 @@ LEXICON = T.StructType([
     T.StructField("polarity", T.IntegerType(), False),
 ])
 
+SENTIMENT_VECTORS = T.StructType([
+    T.StructField("word", T.StringType(), False),
+    T.StructField("vector", T.ArrayType(T.DoubleType()), False),
+])
+
+SENTIMENT_UNITS = T.StructType([
+    T.StructField("unit", T.LongType(), False),
+    T.StructField("weights", T.ArrayType(T.DoubleType()), False),
+    T.StructField("bias", T.DoubleType(), False),
+    T.StructField("votes", T.ArrayType(T.DoubleType()), False),
+])
+
 SCORE_MESSAGES = T.StructType([
     T.StructField("topic", T.StringType(), False),
     T.StructField("topic_partition", T.IntegerType(), False),
@@ -78,6 +90,8 @@ TABLES: dict[str, T.StructType] = {
     "school": SCHOOL,
     "property_school": PROPERTY_SCHOOL,
     "lexicon": LEXICON,
+    "sentiment_vectors": SENTIMENT_VECTORS,
+    "sentiment_units": SENTIMENT_UNITS,
     "score_messages": SCORE_MESSAGES,
 }
 
