@@ -89,6 +89,10 @@ class ListingTables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def replaced(self, frames: dict[str, DataFrame]) -> "ListingTables":
+        """The same tables with some of them replaced by ``frames``."""
+        return ListingTables(self.spark, self.root, self._frames | frames)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "ListingTables":
         """Wrap frames built elsewhere (a JDBC read, a test) under the table names."""
