@@ -30,12 +30,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 # Quoted strings, as in JSON, spell a line break as a backslash and a letter.
 LINE_BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
-# Base64 text, possibly broken into lines as key files are. The letter of a line break is not part of it.
-BASE64 = re.compile(
-    r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nr])|(?<=\\[nr]))"
-    rf"[A-Za-z0-9+/]{{40,}}(?:(?:{LINE_BREAK.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
+# Where the base64 text of a key may start: the tag of a DER sequence, or the OpenSSH name. The letter of a
+# line break is not part of it.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+])|(?<=\\[nr]))(?=M[A-P][A-Za-z0-9+/]{38}|b3BlbnNzaC1rZXktdjEA)")
+# Base64 text, possibly broken into lines as key files are.
+BASE64 = re.compile(rf"[A-Za-z0-9+/]+(?:(?:{LINE_BREAK.pattern})[A-Za-z0-9+/]+)*")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
+OPENSSH = b"openssh-key-v1\0"
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 
 
@@ -71,21 +73,29 @@ def _is_der_key(data: bytes) -> bool:
     return tags[:2] == [_INTEGER, _OCTETS] or len(tags) >= 6 and set(tags) == {_INTEGER}
 
 
-def _is_openssh_key(data: bytes) -> bool:
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
-        return False
-    at = len(magic)
+def _openssh_size(data: bytes) -> int:
+    """The length of the OpenSSH container that ``data`` starts with, or 0."""
+    if not data.startswith(OPENSSH):
+        return 0
+    at = len(OPENSSH)
     for field in range(5):
         if at + 4 > len(data):
-            return False
+            return 0
         size = int.from_bytes(data[at:at + 4], "big")
         at += 4 + (0 if field == 3 else size)
-    return at == len(data)
+    return at if at <= len(data) else 0
+
+
+def _der_size(data: bytes) -> int:
+    """The length of the DER element that ``data`` starts with, by its header, or 0."""
+    size, wide = data[1], data[1] & 0x7F
+    if size < 0x80:
+        return 2 + size
+    return 2 + wide + int.from_bytes(data[2:2 + wide], "big") if 1 <= wide <= 4 else 0
 
 
 def is_private_key(data: bytes) -> bool:
-    return _is_der_key(data) or _is_openssh_key(data)
+    return _is_der_key(data) or 0 < _openssh_size(data) == len(data)
 
 
 def _decoded(run: str) -> bytes:
@@ -96,6 +106,39 @@ def _decoded(run: str) -> bytes:
         return b""
 
 
+def _end_of(run: re.Match, letters: int) -> int:
+    """Where the first so many base64 letters of a run end in its text, line breaks apart; 0 if it has fewer."""
+    breaks = 0
+    for found in LINE_BREAK.finditer(run[0]):
+        if found.start() - breaks >= letters:
+            break
+        breaks += len(found[0])
+    return run.start() + letters + breaks if letters + breaks <= len(run[0]) else 0
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64; its own header tells how far it goes."""
+    last = 0
+    for begun in KEY_START.finditer(text):
+        start = begun.start()
+        if start < last:
+            continue
+        run = BASE64.match(text, start)
+        if text[start] == "M":
+            size = _der_size(_decoded(text[start:start + 8]))
+        else:
+            whole = LINE_BREAK.sub("", run[0])
+            # A single letter left over decodes to nothing.
+            size = _openssh_size(_decoded(whole[:len(whole) - (len(whole) % 4 == 1)]))
+        letters = -(-size * 4 // 3)
+        end = _end_of(run, letters) if size else 0
+        if end and is_private_key(_decoded(text[start:end])):
+            last = end
+            while last - end < -letters % 4 and text[last:last + 1] == "=":
+                last += 1
+            yield start, last
+
+
 def is_signed_token(header: str) -> bool:
     try:
         parsed = json.loads(base64.urlsafe_b64decode(header + "=" * (-len(header) % 4)))
@@ -114,14 +157,8 @@ def _found(text: str) -> Iterator[tuple[str, int, int]]:
     for m in HEX_BYTES.finditer(text):
         if is_private_key(bytes.fromhex(m[0])):
             yield "key", m.start(), m.end()
-    for m in BASE64.finditer(text):
-        if m[0][0] in "Mb":
-            # The first word of a following line can look like one more line of the key.
-            breaks = [b.start() for b in LINE_BREAK.finditer(m[0])]
-            for size in (len(m[0]), *breaks[-1:]):
-                if is_private_key(_decoded(m[0][:size])):
-                    yield "key", m.start(), m.start() + size
-                    break
+    for start, end in _base64_keys(text):
+        yield "key", start, end
     for m in TOKEN.finditer(text):
         if is_signed_token(m[1]):
             yield "token", m.start(), m.end()
