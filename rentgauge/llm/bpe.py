@@ -14,7 +14,8 @@ import numpy as np
 
 from rentgauge.llm import spans
 
-MAX_KNOWN = 300_000
+# Words seen since the last turnover; as many older ones are kept beside them.
+MAX_KNOWN = 150_000
 
 
 def _ascii(test) -> np.ndarray:
@@ -41,12 +42,16 @@ def certain_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class WordIds:
-    """Ids of whole texts from the ids of their words, each of which is looked up once."""
+    """Ids of whole texts from the ids of their words, each of which is looked up once.
+
+    Words that stay out of use for a whole turnover of the cache are forgotten.
+    """
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray],
                  ids_of: Callable[[list[bytes]], list[bytes]]):
         self.cuts, self.ids_of = cuts, ids_of
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     def encode(self, block: spans.Block) -> list[bytes]:
         """The ids of each text of a block, as little-endian 32-bit numbers."""
@@ -56,8 +61,14 @@ class WordIds:
                                        return_index=True, return_inverse=True)
         keys = keys.tolist()
         if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+            self.older, self.known = self.known, {}
+        new = []
+        for i, key in enumerate(keys):
+            if key not in self.known:
+                if (ids := self.older.get(key)) is None:
+                    new.append(i)
+                else:
+                    self.known[key] = ids
         raw = data.tobytes()
         words = [raw[starts[first[i]]:ends[first[i]]] for i in new]
         self.known.update(zip((keys[i] for i in new), self.ids_of(words), strict=True))
