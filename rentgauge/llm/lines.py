@@ -33,8 +33,12 @@ def line_id(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line)`` of every line that is not blank, numbered from 0."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """``(doc_id, version, line_no, line)`` of every line that is not blank, numbered from 0.
+
+    ``version`` tells texts of rows that share an id, or have none, apart.
+    """
+    return (docs.select("doc_id", F.xxhash64("text").alias("version"),
+                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(r"\S")))
 
 
@@ -128,34 +132,40 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return connected_components(groups.toDF("node", "other").union(rest)).toDF("line_id", "component")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, line_no, kept_doc_id, kept_line_no)`` of every line that copies an earlier one.
-
-    Lines are cut at newlines and numbered from 0; blank ones never count as copies, and those
-    shorter than a shingle only where they are equal. The first line of a component, by document id and number, stays. Null and empty texts
-    have no such lines. Rows that share an id are one document, and a row without an id comes first.
-    """
+def _copies(docs: DataFrame, similarity: float) -> DataFrame:
+    """``(doc_id, version, line_no, kept)`` of every line that copies an earlier one, and the place of that one."""
     lines = numbered_lines(docs)
     groups = similar_lines(lines, similarity)
-    placed = stage(lines.select("doc_id", "line_no", line_id(F.col("line")).alias("line_id"))
+    placed = stage(lines.select("doc_id", "version", "line_no", line_id(F.col("line")).alias("line_id"))
                    .join(groups, "line_id", "left")
-                   .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("component")),
+                   .select("doc_id", "version", "line_no", F.coalesce("component", "line_id").alias("component")),
                    "placed-lines")
-    place = F.struct("doc_id", "line_no")
+    place = F.struct("doc_id", "version", "line_no")
     firsts = (placed.groupBy("component").agg(F.count("*").alias("lines"), F.min(place).alias("kept"))
               .where("lines > 1").select("component", "kept"))
     return (placed.join(firsts, "component").where(~F.col("kept").eqNullSafe(place))
-            .select("doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"),
-                    F.col("kept.line_no").alias("kept_line_no")))
+            .select("doc_id", "version", "line_no", "kept"))
+
+
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, line_no, kept_doc_id, kept_line_no)`` of every line that copies an earlier one.
+
+    Lines are cut at newlines and numbered from 0; blank ones never count as copies, and those shorter
+    than a shingle only where they are equal. The first line of a component, by document id and number,
+    stays. Null and empty texts have no such lines. Rows that share an id are told apart by their text,
+    rows without an id come first, and rows equal in both are one document. An empty table gives no rows.
+    """
+    return _copies(docs, similarity).select(
+        "doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; all rows and other columns stay."""
-    extra = (repeated_lines(docs, similarity).groupBy("doc_id")
-             .agg(F.collect_set("line_no").alias("extra"))
-             .select(F.col("doc_id").alias("__doc"), F.col("extra").alias("__extra")))
-    left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("__extra", at))
-    return (docs.join(extra, F.col("doc_id").eqNullSafe(F.col("__doc")), "left")
-            .withColumn("text", F.when(F.col("__extra").isNull(), F.col("text"))
-                        .otherwise(F.array_join(left, "\n")))
-            .select(docs.columns))
+    extra = (_copies(docs, similarity).groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("extra"))
+             .select(F.struct("doc_id", "version").alias("place"), "extra"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("place"),
+                       F.struct(*docs.columns).alias("row"))
+    left = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("extra", at))
+    text = F.when(F.col("extra").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+    return (rows.join(extra, "place", "left")
+            .select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
