@@ -1,31 +1,42 @@
-"""Fuzzy line de-duplication by MinHash, with DataFrame operations only.
+"""Fuzzy line de-duplication by MinHash.
 
 Lines are compared by their character shingles. Each distinct line gets a signature of minima over
 the hashes of its shingles; lines that agree on a band of the signature are candidates, and their
 exact Jaccard similarity decides. Connected lines are one component, of which the first occurrence
 in the corpus stays. Equal lines share one 64-bit id and are compared once.
 
-Shingles are exploded and aggregated inside generated code, which costs a small fraction of the
-same work on arrays.
+Spark cuts the lines, groups the bands and finds the components. Hashing and comparing characters run
+as numpy code inside its tasks.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentgauge.llm import spans
 from rentgauge.llm.common import stage
 from rentgauge.llm.components import connected_components
+from rentgauge.llm.minhash import remaining_links
 
 # One changed character in the middle leaves a line of 49 characters or more similar enough.
 SHINGLE = 5
 SIMILARITY = 0.8
 # Finds 98.7 % of the pairs that are just similar enough, and nearly all closer ones.
 BANDS, ROWS = 11, 5
+# Copies of the small side of a join on components, so that the lines of one component spread over tasks.
+SALTS = 8
 _rng = random.Random(11)
-_FLIPS = [_rng.getrandbits(63) for _ in range(BANDS * ROWS)]
+_FLIPS, _FACTORS = (np.array([_rng.getrandbits(32) | 1 for _ in range(BANDS * ROWS)], dtype=np.uint32)
+                    for _ in range(2))
+_PLACES = np.array([_rng.getrandbits(64) | 1 for _ in range(SHINGLE)], dtype=np.uint64)
+_KEYS = [f"key{b}" for b in range(BANDS)]
 
 
 def line_id(line: Column) -> Column:
@@ -42,94 +53,132 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")))
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``(line_id, key)``: one key per band of the signature of each distinct line.
-
-    Lines shorter than a shingle have no key.
-    """
-    units = F.encode("line", "UTF-16BE")
-    shingles = (lines.select(line_id(F.col("line")).alias("line_id"), units.alias("units"))
-                .where(F.octet_length("units") >= 2 * SHINGLE)
-                .withColumn("at", F.explode(F.sequence(
-                    F.lit(0), (F.octet_length("units") / 2).cast("int") - SHINGLE)))
-                .select("line_id", F.xxhash64(F.expr(f"substring(units, 2 * at + 1, {2 * SHINGLE})"))
-                        .alias("shingle")))
-    minima = shingles.groupBy("line_id").agg(*(
-        F.min(F.shiftright(F.col("shingle").bitwiseXOR(F.lit(flip)), 32).cast("int")).alias(f"m{i}")
-        for i, flip in enumerate(_FLIPS)))
-    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS)))
-                     for b in range(BANDS)))
-    return stage(minima.select("line_id", keys.alias("keys")), "line-bands").select(
-        "line_id", F.explode("keys").alias("key"))
-
-
-def shared_bands(keys: DataFrame) -> DataFrame:
-    """The rows ``(key, line_id)`` of bands that several lines share, and the first line of each band."""
-    firsts = (keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("line_id").alias("first"))
-              .where("lines > 1").select("key", "first"))
-    return keys.join(firsts, "key")
-
-
-def unconnected_pairs(bands: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``(node, other)`` of a band that ``groups`` (line_id, component) leaves apart.
-
-    Pairs whose numbers of shingles differ too much to be similar are left out.
+def _shingles(lines: pa.Array, max_chars: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, hashes, sizes)``: the shingles of whole lines, in blocks of about ``max_chars``."""
+    ends = np.cumsum(pc.utf8_length(lines).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(lines):
+        before = ends[row - 1] if row else 0
+        last = max(int(np.searchsorted(ends, before + max_chars, side="right")), row + 1)
+        codes = np.frombuffer("".join(lines[row:last].to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+        lengths = np.diff(ends[row:last], prepend=before)
+        sizes = np.maximum(lengths - SHINGLE + 1, 0)
+        whole = np.ones(len(codes), dtype=bool)
+        for back in range(1, SHINGLE):
+            whole[(np.cumsum(lengths) - back)[lengths >= back]] = False
+        at = np.flatnonzero(whole)
+        hashes = np.zeros(len(at), dtype=np.uint64)
+        for step, factor in enumerate(_PLACES):
+            hashes += codes[at + step] * factor
+        yield row, spans.mix(hashes), sizes
+        row = last
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``(line_id, size, key0, key1, ...)``: the number of shingles and the band keys of each distinct line.
+
+    Lines shorter than a shingle have no row.
     """
-    placed = (bands.join(groups, "line_id", "left")
-              .withColumn("component", F.coalesce("component", "line_id")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    apart = stage(placed.join(mixed, "key"), "unconnected-lines")
-    other = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "size", "component")))
-    return (apart.join(other, "key")
-            # The first line of a band has met all others already.
-            .where("other_line_id < line_id and other_line_id != first and component != other_component")
-            .where(F.least("size", "other_size") >= similarity * F.greatest("size", "other_size"))
-            .select(F.col("line_id").alias("node"), F.col("other_line_id").alias("other")).distinct())
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
+            for first, hashes, sizes in _shingles(batch.column(1), 1 << 16):
+                full = np.flatnonzero(sizes)
+                if not len(full):
+                    continue
+                starts = (np.cumsum(sizes) - sizes)[full]
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                keys = np.zeros((BANDS, len(full)), dtype=np.uint64)
+                for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS)):
+                    low = np.minimum.reduceat((short ^ flip) * factor, starts)
+                    keys[i // ROWS] = spans.mix(keys[i // ROWS] + low + np.uint64(i))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + full)), pa.array(sizes[full]),
+                     *(pa.array(k.view(np.int64)) for k in keys)], names=["line_id", "size", *_KEYS])
+
+    signed = lines.select(line_id(F.col("line")).alias("line_id"), "line").mapInArrow(
+        scan, "line_id bigint, size bigint, " + ", ".join(f"{k} bigint" for k in _KEYS))
+    return signed.groupBy("line_id").agg(*(F.min(c).alias(c) for c in ("size", *_KEYS)))
+
+
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """``(key, line_id, size, first)`` of bands that several lines share; ``first`` is the first line of the band."""
+    # Both uses of the rows read the same shuffle.
+    keys = signed.select("line_id", "size", F.explode(F.array(*_KEYS)).alias("key")).repartition("key")
+    firsts = (keys.groupBy("key").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+              .where("first < last").select("key", "first"))
+    return keys.join(firsts, "key").select("key", "line_id", "size", "first")
 
 
-def _shingles(units: str) -> Column:
-    """The hash of every run of ``SHINGLE`` characters of a line in UTF-16."""
-    return F.expr(f"transform(sequence(1, octet_length({units}) - {2 * SHINGLE - 1}, 2),"
-                  f" at -> xxhash64(substring({units}, at, {2 * SHINGLE})))")
+def line_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(line_id, line)``: each distinct line among ``wanted`` ids."""
+    return (lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
+            .dropDuplicates(["line_id"]))
 
 
-def line_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(line_id, units, size)``: each distinct line among ``wanted`` ids and its number of shingles."""
-    texts = (lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
-             .dropDuplicates(["line_id"]).select("line_id", F.encode("line", "UTF-16BE").alias("units")))
-    return texts.withColumn("size", F.size(F.array_distinct(_shingles("units"))))
+def _marked(lines: pa.Array) -> np.ndarray:
+    """The distinct shingles of every line, sorted, with the row number in the upper 16 bits."""
+    _, hashes, sizes = next(_shingles(lines, 1 << 62))
+    rows = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
+    return np.unique(rows << np.uint64(48) | hashes >> np.uint64(16))
 
 
 def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (node, other) whose shingles have at least this Jaccard similarity."""
-    a, b = F.col("a_size"), F.col("b_size")
-    common = F.size(F.array_intersect(_shingles("a"), _shingles("b")))
-    return (pairs.join(texts.toDF("node", "a", "a_size"), "node")
-            .join(texts.toDF("other", "b", "b_size"), "other")
-            .where(F.when(F.least(a, b) >= similarity * F.greatest(a, b),
-                          common * (1 + similarity) >= similarity * (a + b)))
-            .select("node", "other"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chars = np.cumsum(pc.utf8_length(batch.column(2)).to_numpy())
+            # Blocks of about a million characters, or one pair.
+            cuts = np.flatnonzero(np.diff(chars >> 20, prepend=0, append=-1))
+            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+                for start in range(low, high, 1 << 15):
+                    block = batch.slice(start, min(high - start, 1 << 15))
+                    a, b = _marked(block.column(2)), _marked(block.column(3))
+                    both = np.sort(np.concatenate([a, b]), kind="stable")
+                    common, a, b = (np.bincount((m >> np.uint64(48)).astype(np.int64), minlength=len(block))
+                                    for m in (both[1:][both[1:] == both[:-1]], a, b))
+                    chosen = pa.array((common > 0) & (common >= similarity * (a + b - common)))
+                    yield pa.RecordBatch.from_arrays([block.column(i).filter(chosen) for i in (0, 1)],
+                                                     names=["node", "other"])
+
+    return (pairs.select("node", "other").join(texts.toDF("node", "a"), "node")
+            .join(texts.toDF("other", "b"), "other").select("node", "other", "a", "b")
+            .mapInArrow(compare, "node bigint, other bigint"))
+
+
+def line_shingles(texts: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)``: the distinct shingles of each line of ``texts`` (line_id, line)."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, sizes in _shingles(batch.column(1), 1 << 20):
+                held = [np.unique(part) for part in np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1])]
+                bounds = pa.array(np.cumsum([0, *map(len, held)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(held)),
+                     pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(held)))], names=["doc_id", "shingles"])
+
+    return texts.select("line_id", "line").mapInArrow(scan, "doc_id bigint, shingles array<bigint>")
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(line_id, component)`` of distinct lines that chains of similar lines connect.
 
-    Every line is first compared with the first line of each of its bands. Pairs of a band that this
-    leaves unconnected are compared next, so a large group of copies costs a few comparisons a line
-    and no link between groups is lost.
+    Every line is first compared with the first line of each of its bands. Bands that this leaves in
+    several components are then compared completely, in blocks that report only links between
+    components. So a large group of copies costs a few comparisons a line, and no link is lost.
     """
-    bands = stage(shared_bands(band_keys(lines)), "shared-bands")
-    wanted = stage(bands.select("line_id").distinct(), "compared-lines")
-    texts = stage(line_texts(lines, wanted), "line-texts")
-    pairs = bands.where("first < line_id").select(F.col("line_id").alias("node"), F.col("first").alias("other"))
-    near = stage(compare_lines(pairs.distinct(), texts, similarity), "similar-lines")
-    groups = connected_components(near).toDF("line_id", "component")
-    sized = bands.join(texts.select("line_id", "size"), "line_id")
-    rest = stage(compare_lines(unconnected_pairs(sized, groups, similarity), texts, similarity), "similar-lines")
-    if rest.isEmpty():
-        return groups
-    return connected_components(groups.toDF("node", "other").union(rest)).toDF("line_id", "component")
+    bands = stage(shared_bands(signatures(lines)), "shared-bands")
+    texts = stage(line_texts(lines, bands.select("line_id").distinct()), "line-texts")
+    pairs = (bands.where("first < line_id").select(F.col("line_id").alias("node"), F.col("first").alias("other"))
+             .distinct())
+    near = stage(compare_lines(pairs, texts, similarity), "similar-lines")
+    groups = connected_components(near).toDF("doc_id", "component")
+    rest = stage(remaining_links(
+        bands.withColumnRenamed("line_id", "doc_id"), groups,
+        lambda wanted: line_shingles(texts.join(wanted.toDF("line_id"), "line_id")), similarity), "remaining-links")
+    if not rest.isEmpty():
+        groups = connected_components(groups.toDF("node", "other").union(rest))
+    return groups.toDF("line_id", "component")
 
 
 def _copies(docs: DataFrame, similarity: float) -> DataFrame:
@@ -142,8 +191,10 @@ def _copies(docs: DataFrame, similarity: float) -> DataFrame:
                    "placed-lines")
     place = F.struct("doc_id", "version", "line_no")
     firsts = (placed.groupBy("component").agg(F.count("*").alias("lines"), F.min(place).alias("kept"))
-              .where("lines > 1").select("component", "kept"))
-    return (placed.join(firsts, "component").where(~F.col("kept").eqNullSafe(place))
+              .where("lines > 1")
+              .select("component", "kept", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = placed.withColumn("salt", F.pmod(F.xxhash64("version", "line_no"), F.lit(SALTS)).cast("int"))
+    return (salted.join(firsts, ["component", "salt"]).where(~F.col("kept").eqNullSafe(place))
             .select("doc_id", "version", "line_no", "kept"))
 
 
