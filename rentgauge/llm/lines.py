@@ -103,10 +103,10 @@ def signatures(lines: DataFrame) -> DataFrame:
 
 def shared_bands(signed: DataFrame) -> DataFrame:
     """``(key, line_id, size, first)`` of bands that several lines share; ``first`` is the first line of the band."""
-    # Both uses of the rows read the same shuffle.
+    # Counting sizes, not rows, keeps the columns of both uses equal, so they share one shuffle.
     keys = signed.select("line_id", "size", F.explode(F.array(*_KEYS)).alias("key")).repartition("key")
-    firsts = (keys.groupBy("key").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-              .where("first < last").select("key", "first"))
+    firsts = (keys.groupBy("key").agg(F.min("line_id").alias("first"), F.count("size").alias("lines"))
+              .where("lines > 1").select("key", "first"))
     return keys.join(firsts, "key").select("key", "line_id", "size", "first")
 
 
