@@ -15,6 +15,7 @@ import random
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -120,7 +121,7 @@ def _marked(lines: pa.Array) -> np.ndarray:
     """The distinct shingles of every line, sorted, with the row number in the upper 16 bits."""
     _, hashes, sizes = next(_shingles(lines, 1 << 62))
     rows = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
-    return np.unique(rows << np.uint64(48) | hashes >> np.uint64(16))
+    return spans.distinct(rows << np.uint64(48) | hashes >> np.uint64(16))
 
 
 def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -134,7 +135,7 @@ def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
                 for start in range(low, high, 1 << 15):
                     block = batch.slice(start, min(high - start, 1 << 15))
                     a, b = _marked(block.column(2)), _marked(block.column(3))
-                    both = np.sort(np.concatenate([a, b]), kind="stable")
+                    both = np.sort(np.concatenate([a, b]))
                     common, a, b = (np.bincount((m >> np.uint64(48)).astype(np.int64), minlength=len(block))
                                     for m in (both[1:][both[1:] == both[:-1]], a, b))
                     chosen = pa.array((common > 0) & (common >= similarity * (a + b - common)))
@@ -146,18 +147,10 @@ def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
             .mapInArrow(compare, "node bigint, other bigint"))
 
 
-def line_shingles(texts: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)``: the distinct shingles of each line of ``texts`` (line_id, line)."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, hashes, sizes in _shingles(batch.column(1), 1 << 20):
-                held = [np.unique(part) for part in np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1])]
-                bounds = pa.array(np.cumsum([0, *map(len, held)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(held)),
-                     pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(held)))], names=["doc_id", "shingles"])
-
-    return texts.select("line_id", "line").mapInArrow(scan, "doc_id bigint, shingles array<bigint>")
+def shingle_sets(lines: pd.Series) -> list[np.ndarray]:
+    """The distinct shingles of each line."""
+    _, hashes, sizes = next(_shingles(pa.array(lines, pa.string()), 1 << 62))
+    return [spans.distinct(part) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -174,8 +167,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     near = stage(compare_lines(pairs, texts, similarity), "similar-lines")
     groups = connected_components(near).toDF("doc_id", "component")
     rest = stage(remaining_links(
-        bands.withColumnRenamed("line_id", "doc_id"), groups,
-        lambda wanted: line_shingles(texts.join(wanted.toDF("line_id"), "line_id")), similarity), "remaining-links")
+        bands.withColumnRenamed("line_id", "doc_id"), groups, lambda wanted: texts.toDF("doc_id", "content"),
+        similarity, shingle_sets), "remaining-links")
     if not rest.isEmpty():
         groups = connected_components(groups.toDF("node", "other").union(rest))
     return groups.toDF("line_id", "component")

@@ -11,7 +11,7 @@ comparisons each, no group is written out pair by pair, and no candidate is drop
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -161,12 +161,13 @@ def similar_in_block(rows: pd.DataFrame, similarity: float) -> list[tuple[int, i
     return links
 
 
-def remaining_links(bands: DataFrame, groups: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
-                    similarity: float) -> DataFrame:
+def remaining_links(bands: DataFrame, groups: DataFrame, contents_of: Callable[[DataFrame], DataFrame],
+                    similarity: float, shingles: Callable[[pd.Series], Iterable[np.ndarray]] = list) -> DataFrame:
     """Links between texts of a band that ``groups`` (doc_id, component) leaves in several components.
 
-    ``bands`` has ``(key, doc_id, size, first)``, and ``sets_of`` gives the shingles ``(doc_id, shingles)``
-    of the ids in a DataFrame. Bands of two texts are settled already, and of bands
+    ``bands`` has ``(key, doc_id, size, first)``, and ``contents_of`` gives ``(doc_id, content)`` for
+    the ids in a DataFrame at least. ``shingles`` turns contents into sets inside a task, so short texts
+    can travel instead of their sets. Bands of two texts are settled already, and of bands
     with the same texts one is enough. A crowded band is cut into blocks, and each pair of blocks is
     compared in a task of its own.
     """
@@ -179,7 +180,7 @@ def remaining_links(bands: DataFrame, groups: DataFrame, sets_of: Callable[[Data
              .select("key", F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
                      .cast("int").alias("blocks")))
     rows = stage(placed.select("key", "doc_id", "component").join(mixed, "key"), "mixed-bands")
-    sets = sets_of(rows.select("doc_id").distinct()).dropDuplicates(["doc_id"])
+    contents = contents_of(rows.select("doc_id").distinct()).dropDuplicates(["doc_id"])
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     met = (rows.withColumn("block", block)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -187,9 +188,10 @@ def remaining_links(bands: DataFrame, groups: DataFrame, sets_of: Callable[[Data
                    F.col("block").alias("half"), "doc_id", "component"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(shingles=pd.Series(list(shingles(rows["content"])), index=rows.index, dtype=object))
         return pd.DataFrame(similar_in_block(rows, similarity), columns=["node", "other"])
 
-    return (met.join(sets, "doc_id").groupBy("key", "low", "high")
+    return (met.join(contents, "doc_id").groupBy("key", "low", "high")
             .applyInPandas(compare, "node bigint, other bigint").distinct())
 
 
@@ -232,7 +234,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = stage(shingle_sets(docs, wanted), "shingle-sets")
     links = stage(similar_pairs(pairs, sets, similarity), "similar-texts")
     groups = connected_components(links.union(_versions(known, texts))).toDF("doc_id", "component")
-    rest = stage(remaining_links(bands, groups, lambda wanted: shingle_sets(docs, wanted), similarity), "remaining-links")
+    rest = stage(remaining_links(bands, groups, lambda wanted: shingle_sets(docs, wanted).toDF("doc_id", "content"),
+                                 similarity), "remaining-links")
     if not rest.isEmpty():
         groups = connected_components(groups.toDF("node", "other").union(rest)).toDF("doc_id", "component")
     names = stage(texts.select("content", "doc_id").join(groups, "doc_id", "left")

@@ -101,3 +101,9 @@ def hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 def byte_hashes(block: Block, starts: np.ndarray, ends: np.ndarray, family: int = 0) -> np.ndarray:
     """Hash of each byte span of a block; the two families are independent."""
     return hashes(_CODES[family][block.data], starts, ends)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorting is many times faster than ``np.unique`` here."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
