@@ -59,7 +59,11 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """The SentencePiece ids of every document, and the text they decode to."""
+    """Ids of vocabulary pieces for every document, and the text they decode to.
+
+    The vocabulary ranks its pieces but gives them no log scores. Scores are estimated from the ranks, so a
+    text can be cut otherwise than by the merges that made the vocabulary; decoding always gives it back.
+    """
     model = unigram.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = unigram.encode_documents(read_table(spark, root, "documents"), model)
     return unigram.decode_documents(encoded, model)
