@@ -1,43 +1,44 @@
-"""Fuzzy line de-duplication by MinHash.
+"""Fuzzy line de-duplication by MinHash, with DataFrame operations only.
 
 Lines are compared by their character shingles. Each distinct line gets a signature of minima over
-the hashes of its shingles; lines that agree on a band of the signature are candidates, and their
-exact Jaccard similarity decides. Connected lines are one component, of which the first occurrence
-in the corpus stays. Equal lines share one 64-bit id and are compared once.
+the hashes of its shingles; lines that agree on a band of the signature are candidates. Candidates
+whose signatures are alike are verified by their exact Jaccard similarity. Connected lines are one
+component, of which the first occurrence in the corpus stays. Equal lines share one 64-bit id and are
+compared once.
 
-Spark cuts the lines, groups the bands and finds the components. Hashing and comparing characters run
-as numpy code inside its tasks.
+Shingles are exploded and aggregated inside generated code, which costs a small fraction of the same
+work on arrays. A shingle takes part in the minima of one bin only, so it updates 4 of the 64.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentgauge.llm import spans
 from rentgauge.llm.common import stage
 from rentgauge.llm.components import connected_components
-from rentgauge.llm.minhash import remaining_links
 
 # One changed character in the middle leaves a line of 49 characters or more similar enough.
 SHINGLE = 5
 SIMILARITY = 0.8
-# Finds 98.7 % of the pairs that are just similar enough, and nearly all closer ones.
-BANDS, ROWS = 11, 5
+# Minima of a signature: shingles are dealt to bins, and each bin keeps a minimum for every order.
+BINS, ORDERS = 16, 4
+# Minima that must agree in a band; the 12 bands find 99 % of the pairs that are just similar enough.
+ROWS = 5
+# The share of minima that may differ in their last two bits; 0.15 do on average at a similarity of 0.8.
+MAX_UNLIKE = 0.45
 # Copies of the small side of a join on components, so that the lines of one component spread over tasks.
 SALTS = 8
 _rng = random.Random(11)
-_FLIPS, _FACTORS = (np.array([_rng.getrandbits(32) | 1 for _ in range(BANDS * ROWS)], dtype=np.uint32)
-                    for _ in range(2))
-_PLACES = np.array([_rng.getrandbits(64) | 1 for _ in range(SHINGLE)], dtype=np.uint64)
-_KEYS = [f"key{b}" for b in range(BANDS)]
+# The orders start in different quarters of the range, so that small bins seldom repeat a minimum.
+_FLIPS = [(quarter << 62 | _rng.getrandbits(62)) - (1 << 63) for quarter in range(ORDERS)]
+# Every order groups the bins in its own way, so bands that share an unlike bin are few.
+_BANDS = [([bin_ for bin_ in range(BINS) if bin_ * (2 * order + 1) % BINS // ROWS == part], order)
+          for part in range(BINS // ROWS) for order in range(ORDERS)]
+_KEYS = [f"key{b}" for b in range(len(_BANDS))]
+SKETCH = ["low", "high", "seen"]
 
 
 def line_id(line: Column) -> Column:
@@ -54,121 +55,117 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")))
 
 
-def _shingles(lines: pa.Array, max_chars: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, hashes, sizes)``: the shingles of whole lines, in blocks of about ``max_chars``."""
-    ends = np.cumsum(pc.utf8_length(lines).to_numpy(zero_copy_only=False), dtype=np.int64)
-    row = 0
-    while row < len(lines):
-        before = ends[row - 1] if row else 0
-        last = max(int(np.searchsorted(ends, before + max_chars, side="right")), row + 1)
-        codes = np.frombuffer("".join(lines[row:last].to_pylist()).encode("utf-32-le"), dtype=np.uint32)
-        lengths = np.diff(ends[row:last], prepend=before)
-        sizes = np.maximum(lengths - SHINGLE + 1, 0)
-        whole = np.ones(len(codes), dtype=bool)
-        for back in range(1, SHINGLE):
-            whole[(np.cumsum(lengths) - back)[lengths >= back]] = False
-        at = np.flatnonzero(whole)
-        hashes = np.zeros(len(at), dtype=np.uint64)
-        for step, factor in enumerate(_PLACES):
-            hashes += codes[at + step] * factor
-        yield row, spans.mix(hashes), sizes
-        row = last
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``(line_id, line)``: each distinct line once."""
+    return (lines.select(line_id(F.col("line")).alias("line_id"), "line")
+            .groupBy("line_id").agg(F.first("line").alias("line")))
+
+
+def _at_bin(bits: Column) -> Column:
+    """``bits`` (one per order) at the place of the row's bin in a sketch."""
+    return F.call_function("shiftleft", bits.cast("bigint"), F.col("bin") * ORDERS)
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``(line_id, size, key0, key1, ...)``: the number of shingles and the band keys of each distinct line.
+    """``(line_id, key0, key1, ..., low, high, seen)``: band keys of each distinct line and a sketch of its minima.
 
-    Lines shorter than a shingle have no row.
+    ``low`` and ``high`` hold the last two bits of every minimum, and ``seen`` tells which ones exist: bins can
+    be empty. A band of empty bins has no key. Lines shorter than a shingle have no row.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
-            for first, hashes, sizes in _shingles(batch.column(1), 1 << 16):
-                full = np.flatnonzero(sizes)
-                if not len(full):
-                    continue
-                starts = (np.cumsum(sizes) - sizes)[full]
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                keys = np.zeros((BANDS, len(full)), dtype=np.uint64)
-                for i, (flip, factor) in enumerate(zip(_FLIPS, _FACTORS)):
-                    low = np.minimum.reduceat((short ^ flip) * factor, starts)
-                    keys[i // ROWS] = spans.mix(keys[i // ROWS] + low + np.uint64(i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + full)), pa.array(sizes[full]),
-                     *(pa.array(k.view(np.int64)) for k in keys)], names=["line_id", "size", *_KEYS])
-
-    signed = lines.select(line_id(F.col("line")).alias("line_id"), "line").mapInArrow(
-        scan, "line_id bigint, size bigint, " + ", ".join(f"{k} bigint" for k in _KEYS))
-    return signed.groupBy("line_id").agg(*(F.min(c).alias(c) for c in ("size", *_KEYS)))
+    # UTF-16 has two bytes a unit, so any part can be cut out without reading what comes before it.
+    shingles = (distinct_lines(lines).select("line_id", F.encode("line", "UTF-16BE").alias("units"))
+                .where(F.octet_length("units") >= 2 * SHINGLE)
+                .withColumn("at", F.explode(F.sequence(
+                    F.lit(0), (F.octet_length("units") / 2).cast("int") - SHINGLE)))
+                .select("line_id", F.xxhash64(F.expr(f"substring(units, 2 * at + 1, {2 * SHINGLE})"))
+                        .alias("shingle")))
+    minima = shingles.groupBy("line_id", F.col("shingle").bitwiseAND(F.lit(BINS - 1)).cast("int").alias("bin")).agg(*(
+        F.min(F.shiftright(F.col("shingle").bitwiseXOR(F.lit(flip)), 32)).alias(f"m{i}")
+        for i, flip in enumerate(_FLIPS)))
+    keys = (F.bit_xor(F.when(F.col("bin").isin(bins), F.xxhash64("bin", F.lit(order), f"m{order}")))
+            for bins, order in _BANDS)
+
+    def bits(place: int) -> Column:
+        four = sum((F.shiftleft(F.shiftright(f"m{i}", place).bitwiseAND(F.lit(1)), i) for i in range(1, ORDERS)),
+                   F.shiftright("m0", place).bitwiseAND(F.lit(1)))
+        return F.bit_or(_at_bin(four))
+
+    return minima.groupBy("line_id").agg(
+        *(key.alias(name) for key, name in zip(keys, _KEYS)),
+        bits(0).alias("low"), bits(1).alias("high"), F.bit_or(_at_bin(F.lit((1 << ORDERS) - 1))).alias("seen"))
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """``(key, line_id, size, first)`` of bands that several lines share; ``first`` is the first line of the band."""
-    # Counting sizes, not rows, keeps the columns of both uses equal, so they share one shuffle.
-    keys = signed.select("line_id", "size", F.explode(F.array(*_KEYS)).alias("key")).repartition("key")
-    firsts = (keys.groupBy("key").agg(F.min("line_id").alias("first"), F.count("size").alias("lines"))
+    """``(key, line_id, first, low, high, seen)`` of bands that several lines share, with the first line of each."""
+    # Counting ids, not rows, keeps the columns of both uses equal, so they share one shuffle.
+    keys = (signed.select("line_id", F.explode(F.array(*_KEYS)).alias("key")).where("key is not null")
+            .repartition("key"))
+    firsts = (keys.groupBy("key").agg(F.min("line_id").alias("first"), F.count("line_id").alias("lines"))
               .where("lines > 1").select("key", "first"))
-    return keys.join(firsts, "key").select("key", "line_id", "size", "first")
+    return keys.join(firsts, "key").join(signed.select("line_id", *SKETCH), "line_id")
+
+
+def _alike() -> Column:
+    """Whether the sketches of a candidate pair leave open that its lines are similar."""
+    return F.expr("bit_count((low ^ other_low) | (high ^ other_high) | (seen ^ other_seen))"
+                  f" <= {MAX_UNLIKE} * bit_count(seen | other_seen)")
+
 
+def first_pairs(bands: DataFrame) -> DataFrame:
+    """Distinct pairs ``(node, other)`` of a line and the first line of one of its bands."""
+    firsts = bands.where("line_id = first").select("key", *(F.col(c).alias(f"other_{c}") for c in SKETCH))
+    return (bands.where("first < line_id").join(firsts, "key").where(_alike())
+            .select(F.col("line_id").alias("node"), F.col("first").alias("other")).distinct())
 
-def line_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(line_id, line)``: each distinct line among ``wanted`` ids."""
-    return (lines.select(line_id(F.col("line")).alias("line_id"), "line").join(wanted, "line_id")
-            .dropDuplicates(["line_id"]))
 
+def unconnected_pairs(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs ``(node, other)`` of a band that ``groups`` (line_id, component) leaves apart."""
+    placed = (bands.join(groups, "line_id", "left")
+              .withColumn("component", F.coalesce("component", "line_id")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("key"))
+    # The first line of a band has met all others already.
+    apart = stage(placed.where("line_id != first").join(mixed, "key"), "unconnected-lines")
+    other = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "component", *SKETCH)))
+    return (apart.join(other, "key")
+            .where(F.expr("other_line_id < line_id and other_component != component") & _alike())
+            .select(F.col("line_id").alias("node"), F.col("other_line_id").alias("other")).distinct())
 
-def _marked(lines: pa.Array) -> np.ndarray:
-    """The distinct shingles of every line, sorted, with the row number in the upper 16 bits."""
-    _, hashes, sizes = next(_shingles(lines, 1 << 62))
-    rows = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
-    return spans.distinct(rows << np.uint64(48) | hashes >> np.uint64(16))
 
+def _similar(similarity: float) -> Column:
+    """Whether the distinct shingles of the lines ``a`` and ``b`` have at least this Jaccard similarity."""
+    def shingles(line: str) -> Column:
+        # Looks ahead for a shingle, then moves on by one character, however many units it has.
+        return F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1)))
 
-def compare_lines(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (node, other) whose shingles have at least this Jaccard similarity."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chars = np.cumsum(pc.utf8_length(batch.column(2)).to_numpy())
-            # Blocks of about a million characters, or one pair.
-            cuts = np.flatnonzero(np.diff(chars >> 20, prepend=0, append=-1))
-            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-                for start in range(low, high, 1 << 15):
-                    block = batch.slice(start, min(high - start, 1 << 15))
-                    a, b = _marked(block.column(2)), _marked(block.column(3))
-                    both = np.sort(np.concatenate([a, b]))
-                    common, a, b = (np.bincount((m >> np.uint64(48)).astype(np.int64), minlength=len(block))
-                                    for m in (both[1:][both[1:] == both[:-1]], a, b))
-                    chosen = pa.array((common > 0) & (common >= similarity * (a + b - common)))
-                    yield pa.RecordBatch.from_arrays([block.column(i).filter(chosen) for i in (0, 1)],
-                                                     names=["node", "other"])
+    def compare(pair: Column) -> Column:
+        common = F.size(F.array_intersect(pair["a"], pair["b"]))
+        return (common > 0) & (common >= similarity * (F.size(pair["a"]) + F.size(pair["b"]) - common))
 
-    return (pairs.select("node", "other").join(texts.toDF("node", "a"), "node")
-            .join(texts.toDF("other", "b"), "other").select("node", "other", "a", "b")
-            .mapInArrow(compare, "node bigint, other bigint"))
+    # As an argument, the shingles are computed once for their three uses.
+    return F.exists(F.array(F.struct(shingles("a").alias("a"), shingles("b").alias("b"))), compare)
 
 
-def shingle_sets(lines: pd.Series) -> list[np.ndarray]:
-    """The distinct shingles of each line."""
-    _, hashes, sizes = next(_shingles(pa.array(lines, pa.string()), 1 << 62))
-    return [spans.distinct(part) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
+def similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (node, other) of line ids whose shingles have at least this Jaccard similarity."""
+    pairs = stage(pairs, "line-pairs")
+    wanted = pairs.select(F.explode(F.array("node", "other")).alias("line_id")).distinct()
+    found = lines.select("line", line_id(F.col("line")).alias("line_id")).join(wanted, "line_id", "left_semi")
+    texts = stage(distinct_lines(found), "line-texts")
+    return stage(pairs.join(texts.toDF("node", "a"), "node").join(texts.toDF("other", "b"), "other")
+                 .where(_similar(similarity)).select("node", "other"), "similar-lines")
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(line_id, component)`` of distinct lines that chains of similar lines connect.
 
-    Every line is first compared with the first line of each of its bands. Bands that this leaves in
-    several components are then compared completely, in blocks that report only links between
-    components. So a large group of copies costs a few comparisons a line, and no link is lost.
+    Every line is first compared with the first line of each of its bands. Pairs of a band that this
+    leaves unconnected are compared next, so a large group of copies costs a few comparisons a line
+    and no link between groups is lost.
     """
-    bands = stage(shared_bands(signatures(lines)), "shared-bands")
-    texts = stage(line_texts(lines, bands.select("line_id").distinct()), "line-texts")
-    pairs = (bands.where("first < line_id").select(F.col("line_id").alias("node"), F.col("first").alias("other"))
-             .distinct())
-    near = stage(compare_lines(pairs, texts, similarity), "similar-lines")
-    groups = connected_components(near).toDF("doc_id", "component")
-    rest = stage(remaining_links(
-        bands.withColumnRenamed("line_id", "doc_id"), groups, lambda wanted: texts.toDF("doc_id", "content"),
-        similarity, shingle_sets), "remaining-links")
+    bands = stage(shared_bands(stage(signatures(lines), "line-signatures")), "shared-bands")
+    groups = connected_components(similar_pairs(first_pairs(bands), lines, similarity))
+    rest = similar_pairs(unconnected_pairs(bands, groups.toDF("line_id", "component")), lines, similarity)
     if not rest.isEmpty():
         groups = connected_components(groups.toDF("node", "other").union(rest))
     return groups.toDF("line_id", "component")
