@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from rentgauge.config import DEFAULT_ZIPS
+from rentgauge.operators.pairs import top_k_cosine
 from rentgauge.plans import amenities, catchments, quality, ranking, rents, reviews, scores
 from tests.conftest import data_dir
 
@@ -65,6 +66,25 @@ def test_similarity_topk(spark, root):
                 assert nb == wid
 
 
+def test_similarity_across_blocks(spark):
+    """All pairs count, whichever blocks their vectors lie in."""
+    rng = np.random.default_rng(3)
+    m = rng.integers(0, 3, (90, 6)).astype(float)
+    m[:, 0] += 1
+    m[60:] = m[:30]
+    rows = [(i, j, float(m[i, j])) for i, j in zip(*map(np.ndarray.tolist, m.nonzero()))]
+    vectors = spark.createDataFrame(rows, "property long, amenity long, weight double")
+    got = {(r.property, r.rank_no): (r.neighbor, r.similarity) for r in top_k_cosine(vectors, 4, block_rows=7).collect()}
+    norms = np.sqrt((m * m).sum(axis=1))
+    sims = (m @ m.T) / np.outer(norms, norms)
+    np.fill_diagonal(sims, 0)
+    assert len(got) == 4 * len(m)
+    for i, row in enumerate(sims):
+        for rank, want in enumerate(sorted(row)[:-5:-1], 1):
+            neighbor, similarity = got[i, rank]
+            assert math.isclose(similarity, want, rel_tol=1e-9) and math.isclose(row[neighbor], want, rel_tol=1e-9)
+
+
 def test_skyline(spark, root):
     t = ranking.score_table(spark, root).toPandas()
     c = t.dropna(subset=["expense", "school", "amenity"])
