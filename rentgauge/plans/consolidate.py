@@ -21,10 +21,11 @@ def clean_tables(spark: SparkSession, source) -> dict[str, DataFrame]:
     Child rows of a copy move to the listing that is kept; rows of unknown listings are dropped.
     """
     t = as_tables(spark, source)
+    # Copies and repeats grow with the tables, so no join may broadcast them.
     copies = property_duplicates(spark, t).where("property != keep_id").select("property", "keep_id")
-    listings = t["property"].join(copies.select(F.col("property").alias("id")), "id", "left_anti")
+    listings = t["property"].join(copies.select(F.col("property").alias("id")).hint("merge"), "id", "left_anti")
     home = (t["property"].select(F.col("id").alias("property")).distinct()
-            .join(copies.distinct(), "property", "left"))
+            .join(copies.distinct().hint("merge"), "property", "left")).hint("merge")
 
     def moved(name: str) -> DataFrame:
         child = t[name]
@@ -33,7 +34,7 @@ def clean_tables(spark: SparkSession, source) -> dict[str, DataFrame]:
 
     reviews = moved("review")
     repeats = (duplicate_reviews(spark, ListingTables.from_frames(spark, {"review": reviews}))
-               .where("review_id != keep_id").select("review_id"))
+               .where("review_id != keep_id").select("review_id").hint("merge"))
     return {
         "property": listings.select(t["property"].columns),
         "property_amenity_map": moved("property_amenity_map").where("amenity is not null").distinct(),
@@ -59,6 +60,6 @@ def consolidate_listings(spark: SparkSession, source, out_dir: str | None = None
         spark.read.parquet(table_path(out_dir, name)).select("property", F.lit(count).alias("kind"))
         for name, count in CHILDREN.items()))
     counts = rows.groupBy("property").agg(*(F.count(F.when(F.col("kind") == c, 1)).alias(c) for c in CHILDREN.values()))
-    return (kept.join(sizes, "property", "left").join(counts, "property", "left")
+    return (kept.join(sizes.hint("merge"), "property", "left").join(counts.hint("merge"), "property", "left")
             .select("property", F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"),
                     *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in CHILDREN.values())))

@@ -112,7 +112,8 @@ def property_duplicates(spark: SparkSession, source) -> DataFrame:
 
     Copies share ZIP and normalised name and address (NFKC, case-folded,
     white space squeezed); the copy to keep is the latest scrape (then the
-    greatest id). Groups are aggregated, then joined back to their members.
+    greatest id). Groups are aggregated, then joined back to their members,
+    without a broadcast, as they grow with the table.
     """
     p = as_tables(spark, source)["property"]
     keyed = (p.select("id", "zip", "scraped_at",
@@ -124,7 +125,7 @@ def property_duplicates(spark: SparkSession, source) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("group_size"),
                    F.max(F.struct("scraped_at", "id")).getField("id").alias("keep_id"))
               .where(F.col("group_size") >= 2))
-    return (keyed.join(groups, ["zip", "nname", "naddr"])
+    return (keyed.join(groups.hint("merge"), ["zip", "nname", "naddr"])
             .select(F.col("id").alias("property"), "group_size", "keep_id"))
 
 
@@ -144,5 +145,5 @@ def duplicate_reviews(spark: SparkSession, source) -> DataFrame:
     groups = (keyed.groupBy("property", "h", "len")
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("review_id").alias("keep_id"))
               .where(F.col("group_size") >= 2))
-    return keyed.join(groups, ["property", "h", "len"]).select(
+    return keyed.join(groups.hint("merge"), ["property", "h", "len"]).select(
         "review_id", "property", "group_size", "keep_id")

@@ -231,6 +231,13 @@ def test_published_messages_read_back_as_profiles(spark, work_dir):
         scores.amenity_score(spark, tables))
 
 
+def test_consolidation_broadcasts_no_growing_table(spark, capsys):
+    for table in consolidate.clean_tables(spark, data_dir("sf0.001")).values():
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "Scan parquet" in plan and "BroadcastExchange" not in plan
+
+
 def test_consolidated_tables(spark, work_dir):
     source = data_dir("sf0.001")
     first = consolidate.consolidate_listings(spark, source, f"{work_dir}/clean")
